@@ -32,7 +32,7 @@ PRESETS = {
     "boosted_subsampled": {"n_estimators": 100, "learning_rate": 0.1, "max_depth": 6, "subsample": 0.8},
 }
 
-MAX_BINS = 64
+MAX_BINS = 256
 SEED = 42
 
 
@@ -50,7 +50,7 @@ def tree_estimator(kind: str, params: dict):
     if kind == "decision_tree":
         return DecisionTreeRegressor(maxDepth=_depth(p.get("max_depth")), **common)
     if kind == "random_forest":
-        return RandomForestRegressor(numTrees=int(p.get("n_estimators", 100)), maxDepth=_depth(p.get("max_depth", 12)),
+        return RandomForestRegressor(numTrees=int(p.get("n_estimators", 100)), maxDepth=_depth(p.get("max_depth")),
                                      featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True, **common)
     if kind in ("gradient_boosting", "boosted_deep", "boosted_leaf_limited", "boosted_subsampled"):
         return GBTRegressor(maxIter=int(p.get("n_estimators", 100)), stepSize=float(p.get("learning_rate", 0.1)) / 2,

@@ -77,3 +77,37 @@ def with_global_rank(
     return joined.withColumn(rank_col, (F.row_number().over(within) - 1 + F.col("_offset")).cast("long")).drop(
         "_bucket", "_offset"
     )
+
+
+def with_running_sum(
+    df: DataFrame,
+    order_col: str,
+    value_cols: Sequence[str],
+    partition_cols: Sequence[str] = (),
+    buckets: int = 64,
+    inclusive: bool = False,
+) -> DataFrame:
+    """Add ``{v}_before`` = sum of ``v`` over rows with a smaller ``order_col`` (or not larger,
+    with ``inclusive``) within each partition group, for rows with distinct order values.
+
+    As in ``with_global_rank``, the order column is cut into ranges at approximate quantiles,
+    each range is summed, and the running sum inside a range is a window over that range only.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = df.select(F.percentile_approx(qcol(order_col).cast("double"), probs, 10_000).alias("q")).first()["q"] or []
+    cuts = sorted({float(x) for x in cuts if x is not None})
+    bucket = F.lit(0)
+    if cuts:
+        bucket = F.size(F.filter(F.array(*[F.lit(x) for x in cuts]), lambda x: x <= qcol(order_col).cast("double")))
+    tagged = df.withColumn("_bucket", bucket)
+    parts = [qcol(c) for c in partition_cols]
+    sums = tagged.groupBy(*parts, F.col("_bucket")).agg(*[F.sum(qcol(v)).alias(f"_s_{v}") for v in value_cols])
+    w = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(*parts, "_bucket", *[F.coalesce(F.sum(f"_s_{v}").over(w), F.lit(0)).alias(f"_o_{v}") for v in value_cols])
+    joined = tagged.join(F.broadcast(offsets), [*partition_cols, "_bucket"], "inner")
+    frame_end = Window.currentRow if inclusive else -1
+    within = Window.partitionBy(*parts, F.col("_bucket")).orderBy(qcol(order_col)).rowsBetween(Window.unboundedPreceding, frame_end)
+    out = joined
+    for v in value_cols:
+        out = out.withColumn(f"{v}_before", F.coalesce(F.sum(qcol(v)).over(within), F.lit(0)) + F.col(f"_o_{v}"))
+    return out.drop("_bucket", *[f"_o_{v}" for v in value_cols])

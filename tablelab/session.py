@@ -64,3 +64,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def table_path(base_dir: str, name: str) -> str:
     """Location of one parquet table inside a folder of tables."""
     return os.path.join(base_dir, f"{name}.parquet")
+
+
+def artifacts_dir(spark: SparkSession, data_dir: str) -> str:
+    """Folder for saved models, leaderboards and reports trained on the tables of ``data_dir``.
+
+    ``tablelab.artifacts.dir`` in the session settings names the root; without it the root is a
+    folder under the shared checkpoint folder. Each table folder gets its own sub-folder.
+    """
+    root = spark.conf.get("tablelab.artifacts.dir", None) or (ensure_checkpoint_dir(spark).rstrip("/") + "/tablelab-artifacts")
+    tag = os.path.basename(os.path.normpath(data_dir)) + "-" + uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(data_dir)).hex[:8]
+    return f"{root}/{tag}"
