@@ -36,10 +36,14 @@ MAX_BINS = 256
 SEED = 42
 
 
+# Depth used when a plan asks for trees without a depth limit. MLlib accepts at most 30, but
+# trees that deep cost minutes per fit while isolating single rows; 16 keeps fits affordable.
+NO_LIMIT_DEPTH = 16
+
+
 def _depth(value) -> int:
-    """MLlib caps tree depth at 30; 'no limit' maps to that cap."""
     if value is None or value in ("none", "null"):
-        return 30
+        return NO_LIMIT_DEPTH
     return min(int(value), 30)
 
 

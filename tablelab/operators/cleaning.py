@@ -150,24 +150,34 @@ def outlier_remove(df: DataFrame, columns: Sequence[str], threshold: float = 3.0
     return out
 
 
-def outlier_winsorize(df: DataFrame, columns: Sequence[str], threshold: float = 3.0, iqr_t: float = 1.5) -> DataFrame:
-    """Clamp to the IQR fences, but only columns where some value has abs(z) above the threshold
-    (z from the mean and sample std)."""
+def winsorize_bounds(df: DataFrame, columns: Sequence[str], threshold: float = 3.0, iqr_t: float = 1.5) -> dict[str, tuple[float, float]]:
+    """IQR fences of the columns that have a value with abs(z) above the threshold (z from the mean
+    and sample std); other columns are not treated and are absent from the result."""
     aggs = []
     for i, c in enumerate(columns):
         v = qcol(c).cast("double")
         aggs += [F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"), F.min(v).alias(f"lo{i}"),
                  F.max(v).alias(f"hi{i}"), quantile(v, [0.25, 0.75]).alias(f"q{i}")]
     row = df.agg(*aggs).first()
-    repl = {}
+    out = {}
     for i, c in enumerate(columns):
         m, s, lo, hi, q = row[f"m{i}"], row[f"s{i}"], row[f"lo{i}"], row[f"hi{i}"], row[f"q{i}"]
         if m is None or not s or q is None:
             continue
-        treated = max(abs(lo - m), abs(hi - m)) / s > threshold
-        if treated:
+        if max(abs(lo - m), abs(hi - m)) / s > threshold:
             iqr = q[1] - q[0]
-            repl[c] = _clamp(qcol(c), q[0] - iqr_t * iqr, q[1] + iqr_t * iqr)
+            out[c] = (q[0] - iqr_t * iqr, q[1] + iqr_t * iqr)
+    return out
+
+
+def clamp_columns(bounds: dict[str, tuple[float, float]]) -> dict[str, Column]:
+    return {c: _clamp(qcol(c), lo, hi) for c, (lo, hi) in bounds.items()}
+
+
+def outlier_winsorize(df: DataFrame, columns: Sequence[str], threshold: float = 3.0, iqr_t: float = 1.5) -> DataFrame:
+    """Clamp to the IQR fences, but only columns where some value has abs(z) above the threshold
+    (z from the mean and sample std)."""
+    repl = clamp_columns(winsorize_bounds(df, columns, threshold, iqr_t))
     return df.withColumns(repl) if repl else df
 
 
