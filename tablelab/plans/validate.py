@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -49,7 +50,7 @@ def plan_error(kind: str, body: str) -> str | None:
     return None
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def plan_error_udf(kind: pd.Series, body: pd.Series) -> pd.Series:
     return pd.Series([plan_error(k, b) for k, b in zip(kind, body)], dtype=object)
 
