@@ -32,7 +32,7 @@ PRESETS = {
     "boosted_subsampled": {"n_estimators": 100, "learning_rate": 0.1, "max_depth": 6, "subsample": 0.8},
 }
 
-MAX_BINS = 256
+MAX_BINS = 64
 SEED = 42
 
 

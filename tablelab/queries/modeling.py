@@ -230,3 +230,69 @@ def random_search_params(n_iter: int = 20, seed: int = 42) -> list[dict]:
 
 def params_json(p: dict) -> str:
     return json.dumps(p, sort_keys=True)
+
+
+def interval_bootstrap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bootstrap intervals of the linear model: 1000 least-squares refits on Poisson-resampled
+    training rows (seed 42); per test listing the full-data prediction and the 2.5th and 97.5th
+    percentiles of the replicate predictions. The band covers the mean prediction, not noise."""
+    from tablelab.models.bootstrap import interval_columns, replicate_grams, solve_replicates
+
+    prep = _prepared(spark, sf_dir, LINEAR_SPEC)
+    full = R.fit(prep, "linear")
+    grams = replicate_grams(prep.train, "listing_id", prep.features, "label", 1000, 42)
+    thetas = solve_replicates(grams)
+    bands = interval_columns(prep.test, "listing_id", prep.features, thetas, 2.5, 97.5)
+    point = full.transform(prep.test).select("listing_id", F.col("prediction").cast("double").alias("prediction"))
+    return point.join(bands, "listing_id").select("listing_id", "prediction", "lower", "upper")
+
+
+PREPROCESS_NUMERIC = ["inches", "ram_gb"]
+PREPROCESS_CATEGORICAL = ["typename", "status", "storage_type"]
+
+
+def _fit_preprocessor(spark: SparkSession, sf_dir: str) -> tuple[dict, dict]:
+    """Training-row statistics: numeric fill (mean) with the mean and population std of the
+    filled values; categorical fill (mode, ties to the smallest) with the sorted filled levels."""
+    from tablelab.functions.specs import ram_gb_strict
+    from tablelab.models.prepare import split_listings
+    from tablelab.operators.cleaning import categorical_fill_values, numeric_fill_values
+    from tablelab.operators.encoding import sorted_levels
+
+    split = split_listings(read_clean_listings(spark, sf_dir))
+    train = split.filter("split = 'train'").withColumn("ram_gb", ram_gb_strict(F.col("ram")))
+    means = numeric_fill_values(train, PREPROCESS_NUMERIC, "mean")
+    filled = train.fillna({c: v for c, v in means.items() if v is not None})
+    spread = filled.agg(*[F.stddev_pop(c).alias(c) for c in PREPROCESS_NUMERIC]).first()
+    numeric = {c: (means[c], means[c], spread[c]) for c in PREPROCESS_NUMERIC}
+    modes = categorical_fill_values(train, PREPROCESS_CATEGORICAL, "most_frequent")
+    cat_filled = train.fillna({c: v for c, v in modes.items() if v is not None})
+    categorical = {c: (modes[c], sorted_levels(cat_filled, c)) for c in PREPROCESS_CATEGORICAL}
+    return numeric, categorical
+
+
+def preprocessor_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fitted imputation, scaling and one-hot statistics of the training listings: one row per
+    numeric feature and one per categorical level."""
+    numeric, categorical = _fit_preprocessor(spark, sf_dir)
+    rows = [(c, "numeric", None, repr(float(fill)), float(m), float(s)) for c, (fill, m, s) in numeric.items()]
+    rows += [(c, "level", lv, fill, None, None) for c, (fill, levels) in categorical.items() for lv in levels]
+    return spark.createDataFrame(rows, "feature string, kind string, level string, fill string, mean double, std double")
+
+
+def preprocessor_apply(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """New listings transformed with the frozen training statistics: imputed and standardised
+    numeric features, then one int column per fitted level (unseen values all zero)."""
+    from tablelab.functions.specs import ram_gb_strict
+    from tablelab.sources.tables import read_clean_new_listings
+
+    numeric, categorical = _fit_preprocessor(spark, sf_dir)
+    new = read_clean_new_listings(spark, sf_dir).withColumn("ram_gb", ram_gb_strict(F.col("ram")))
+    cols = [F.col("listing_id")]
+    for c, (fill, m, s) in numeric.items():
+        v = F.coalesce(F.col(c).cast("double"), F.lit(fill))
+        cols.append(((v - F.lit(m)) / F.lit(s) if s else F.lit(0.0)).alias(c))
+    for c, (fill, levels) in categorical.items():
+        v = F.coalesce(F.col(c), F.lit(fill))
+        cols += [F.coalesce((v == F.lit(lv)).cast("int"), F.lit(0)).alias(f"{c}_{lv}") for lv in levels]
+    return new.select(*cols)
