@@ -296,3 +296,22 @@ def preprocessor_apply(spark: SparkSession, sf_dir: str) -> DataFrame:
         v = F.coalesce(F.col(c), F.lit(fill))
         cols += [F.coalesce((v == F.lit(lv)).cast("int"), F.lit(0)).alias(f"{c}_{lv}") for lv in levels]
     return new.select(*cols)
+
+
+KNN_SPEC_NUMERIC = ["inches", "ram_gb"]
+
+
+def knn_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Mean price of the five nearest training listings (Euclidean on screen size and RAM, filled
+    with training means and standardised with training mean and population std; distance ties
+    to the smaller listing_id) for each test listing."""
+    from tablelab.models.knn import knn_predict
+    from tablelab.models.prepare import FeatureSpec
+
+    spec = FeatureSpec(strict_ram=True, numeric=KNN_SPEC_NUMERIC)
+    prep = _prepared(spark, sf_dir, spec)
+    stats = prep.train.agg(*[F.avg(c).alias(f"m_{c}") for c in KNN_SPEC_NUMERIC], *[F.stddev_pop(c).alias(f"s_{c}") for c in KNN_SPEC_NUMERIC]).first()
+    z = {f"z_{c}": (F.col(c) - F.lit(stats[f"m_{c}"])) / F.lit(stats[f"s_{c}"] or 1.0) for c in KNN_SPEC_NUMERIC}
+    data = prep.data.withColumns(z)
+    feats = list(z)
+    return knn_predict(data.filter("split = 'train'"), data.filter("split = 'test'"), feats, "listing_id", "label", 5)

@@ -170,3 +170,25 @@ def test_stratified_quotas_keep_shares(spark):
     for s in "ABC":
         n_s = sum(v for (st, _), v in counts.items() if st == s)
         assert abs(counts.get((s, "test"), 0) - 0.2 * n_s) < 1
+
+
+def test_knn_matches_brute_force(spark):
+    from tablelab.models.knn import knn_predict
+
+    rng = np.random.default_rng(11)
+    n = 240
+    x = rng.integers(0, 6, n).astype(float)
+    y = rng.integers(0, 4, n).astype(float) * 0.5
+    x[: n // 3], y[: n // 3] = 2.0, 1.0  # a third of the training rows share one point
+    label = rng.normal(100, 20, n)
+    train = spark.createDataFrame([(i, float(a), float(b), float(c)) for i, (a, b, c) in enumerate(zip(x, y, label))],
+                                  "listing_id long, fx double, fy double, label double")
+    tx = np.r_[rng.uniform(-1, 7, 30), 2.0, 40.0]
+    ty = np.r_[rng.uniform(-1, 3, 30), 1.0, -5.0]
+    test = spark.createDataFrame([(1000 + i, float(a), float(b)) for i, (a, b) in enumerate(zip(tx, ty))],
+                                 "listing_id long, fx double, fy double")
+    got = {r["listing_id"]: r["prediction"] for r in knn_predict(train, test, ["fx", "fy"], "listing_id", "label", 5).collect()}
+    for i, (a, b) in enumerate(zip(tx, ty)):
+        d = np.sqrt((x - a) ** 2 + (y - b) ** 2)
+        order = sorted(range(n), key=lambda j: (d[j], j))[:5]
+        assert got[1000 + i] == pytest.approx(label[order].mean(), rel=1e-12)
