@@ -11,6 +11,8 @@ import time
 
 from pyspark.ml import Transformer
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablelab.models import linear as L
 from tablelab.models.prepare import Prepared
@@ -70,10 +72,45 @@ def fit_linear(prepared: Prepared, kind: str, params: dict | None = None) -> Tra
     return stage(LinearPredictor, {"features": prepared.features, "theta": [float(t) for t in theta], "output": "prediction"})
 
 
+class KnnModel:
+    """Five-nearest-neighbour predictions from the standardised numeric features."""
+
+    def __init__(self, prepared: Prepared, numeric: list[str], k: int = 5):
+        stats = prepared.train.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(numeric)],
+                                   *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(numeric)]).first()
+        self.z = {f"_z{i}": (F.col(c) - F.lit(stats[f"m{i}"])) / F.lit(stats[f"s{i}"] or 1.0) for i, c in enumerate(numeric)}
+        self.train = prepared.train.withColumns(self.z).select("listing_id", "label", *self.z)
+        self.k = k
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        from tablelab.models.knn import knn_predict
+
+        rows = df.withColumns(self.z)
+        preds = knn_predict(self.train, rows.select("listing_id", *self.z), list(self.z), "listing_id", "label", self.k)
+        return df.join(preds, "listing_id")
+
+
+NUMERIC_FOR_DISTANCE = ["inches", "ram_gb", "weight_kg", "cpu_ghz"]
+
+
 def fit(prepared: Prepared, kind: str, params: dict | None = None) -> Transformer:
     """A fitted model that adds a ``prediction`` column to prepared rows."""
     if kind in LINEAR_KINDS:
         return fit_linear(prepared, kind, params)
+    if kind == "adaboost":
+        from tablelab.models.iterative import fit_adaboost
+
+        return fit_adaboost(prepared.train, int((params or {}).get("n_estimators", 50)), 3, SEED)
+    if kind == "svr":
+        from tablelab.models.iterative import fit_svr
+
+        return fit_svr(prepared.train, prepared.features)
+    if kind == "mlp":
+        from tablelab.models.iterative import fit_mlp
+
+        return fit_mlp(prepared.train, prepared.features)
+    if kind == "knn":
+        return KnnModel(prepared, [c for c in NUMERIC_FOR_DISTANCE if c in prepared.features])
     return tree_estimator(kind, params or {}).fit(prepared.train)
 
 

@@ -217,6 +217,22 @@ def sequential_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.createDataFrame(rounds, "round int, alpha double, l1_ratio double, best_score double")
 
 
+def adaboost(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """AdaBoost.R2 with up to 50 depth-3 trees and linear loss; test-split predictions."""
+    return _test_predictions(spark, sf_dir, "adaboost")
+
+
+def svr(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """RBF-kernel epsilon-insensitive regression (C 1, epsilon 0.1) on standardised features via
+    random Fourier features; test-split predictions."""
+    return _test_predictions(spark, sf_dir, "svr")
+
+
+def mlp_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One hidden layer of 100 ReLU units, squared loss, full-batch Adam; test-split predictions."""
+    return _test_predictions(spark, sf_dir, "mlp")
+
+
 def random_search_params(n_iter: int = 20, seed: int = 42) -> list[dict]:
     """Seeded draws of random forest settings: n_estimators 50..200, max_depth in {none, 10, 20,
     30}, min_samples_leaf 1..4."""
