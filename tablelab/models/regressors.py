@@ -38,9 +38,8 @@ MAX_BINS = 64
 SEED = 42
 
 
-# Depth used when a plan asks for trees without a depth limit. MLlib accepts at most 30, but
-# trees that deep cost minutes per fit while isolating single rows; 16 keeps fits affordable.
-NO_LIMIT_DEPTH = 16
+# Depth used for trees without a depth limit: the deepest MLlib accepts.
+NO_LIMIT_DEPTH = 30
 
 
 def _depth(value) -> int:
@@ -51,8 +50,9 @@ def _depth(value) -> int:
 
 def tree_estimator(kind: str, params: dict):
     p = {**PRESETS.get(kind, {}), **params}
+    # Node ids cached on the rows and a larger node batch per pass cut the passes deep trees need.
     common = {"featuresCol": "features", "labelCol": "label", "maxBins": MAX_BINS, "seed": SEED,
-              "minInstancesPerNode": int(p.get("min_samples_leaf", 1))}
+              "minInstancesPerNode": int(p.get("min_samples_leaf", 1)), "maxMemoryInMB": 1024, "cacheNodeIds": True}
     if kind == "decision_tree":
         return DecisionTreeRegressor(maxDepth=_depth(p.get("max_depth")), **common)
     if kind == "random_forest":
