@@ -51,7 +51,8 @@ def _depth(value) -> int:
 def tree_estimator(kind: str, params: dict):
     p = {**PRESETS.get(kind, {}), **params}
     # Node ids cached on the rows and a larger node batch per pass cut the passes deep trees need.
-    common = {"featuresCol": "features", "labelCol": "label", "maxBins": MAX_BINS, "seed": SEED,
+    common = {"featuresCol": "features", "labelCol": "label", "maxBins": int(p.get("max_bins", MAX_BINS)), "seed": SEED,
+              "minInfoGain": float(p.get("min_info_gain", 0.0)),
               "minInstancesPerNode": int(p.get("min_samples_leaf", 1)), "maxMemoryInMB": 1024, "cacheNodeIds": True}
     if kind == "decision_tree":
         return DecisionTreeRegressor(maxDepth=_depth(p.get("max_depth")), **common)
