@@ -306,10 +306,12 @@ def _kde_from_stats(
     """Gaussian density on a grid: every value contributes to each of the ``points`` grid points
     through ``explode``; partial aggregation folds the contributions map-side."""
     step = (grid_hi - grid_lo) / F.lit(points - 1)
-    exploded = df.select(*[qcol(k) for k in keys], value.alias("_v"), step.alias("_step"), grid_lo.alias("_lo"), h.alias("_h"), n.alias("_n"),
-                         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    # Repeated values are folded first, so the grid expansion grows with distinct values only.
+    folded = df.select(*[qcol(k) for k in keys], value.alias("_v"), step.alias("_step"), grid_lo.alias("_lo"), h.alias("_h"),
+                       n.alias("_n")).groupBy(*keys, "_v", "_step", "_lo", "_h", "_n").agg(F.count(F.lit(1)).alias("_w"))
+    exploded = folded.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     x = F.col("_lo") + F.col("point") * F.col("_step")
-    contrib = normal_pdf((x - F.col("_v")) / F.col("_h")) / (F.col("_n") * F.col("_h"))
+    contrib = F.col("_w") * normal_pdf((x - F.col("_v")) / F.col("_h")) / (F.col("_n") * F.col("_h"))
     return exploded.groupBy(*keys, "point").agg(F.first(x).alias("x"), F.sum(contrib).alias("density"))
 
 
