@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference SQL of the queries (DuckDB dialect, tables registered
+"""SQL fragments shared by the expected-result SQL of the queries (DuckDB dialect, tables registered
 as views under their own names)."""
 
 _LISTING_STRING_COLUMNS = [

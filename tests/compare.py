@@ -1,4 +1,4 @@
-"""Compare a Spark result with the result of reference SQL run by DuckDB over the same tables."""
+"""Compare a Spark result with the result of expected-result SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 

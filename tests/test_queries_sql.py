@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside it returns the same rows as that SQL run by DuckDB
+"""Every job that has expected-result SQL beside it returns the same rows as that SQL run by DuckDB
 over the same tables, with matching column names and types."""
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def _cases():
 
 
 @pytest.mark.parametrize("query,sql", _cases())
-def test_query_matches_reference_sql(spark, sf_dir, query, sql):
+def test_query_matches_expected_sql(spark, sf_dir, query, sql):
     df = query(spark, sf_dir)
     got = [tuple(r) for r in df.collect()]
     con = duck(sf_dir)
