@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelab.functions.columns import qcol
+from tablelab.session import ensure_checkpoint_dir
 
 
 def quantile(c: Column, probs: float | Sequence[float], approx: bool = False, accuracy: int = 100_000) -> Column:
@@ -111,3 +112,66 @@ def with_running_sum(
     for v in value_cols:
         out = out.withColumn(f"{v}_before", F.coalesce(F.sum(qcol(v)).over(within), F.lit(0)) + F.col(f"_o_{v}"))
     return out.drop("_bucket", *[f"_o_{v}" for v in value_cols])
+
+
+def exact_quantiles_by(
+    df: DataFrame, group_cols: Sequence[str], value_col: str, probs: Sequence[float], accuracy: int = 10_000
+) -> DataFrame:
+    """Exact interpolated quantiles (position p*(n-1)) per group with bounded memory per task.
+
+    Groups of at most 2 * accuracy values use the exact ``percentile`` aggregate, whose state is
+    then bounded. In larger groups a sketch (``percentile_approx``, rank error at most
+    n/accuracy) brackets each target rank between two values lo <= hi; rows are counted below lo
+    and equal to lo, and only the rows strictly between lo and hi (a few n/accuracy, never a
+    tied hot value) are ranked in a window. Output: the group columns and ``q{i}`` per
+    probability.
+    """
+    v = qcol(value_col).cast("double")
+    keys = list(group_cols)
+    data = df.select(*[qcol(g) for g in keys], v.alias("_v")).filter(F.col("_v").isNotNull())
+    margin = 2.0 / accuracy
+    sizes = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    # Every later step reads these narrow rows, so they are written once instead of recomputed.
+    ensure_checkpoint_dir(df.sparkSession)
+    tagged = data.join(sizes, keys).checkpoint(eager=True)
+    small = tagged.filter(F.col("_n") <= 2 * accuracy).groupBy(*keys).agg(quantile(F.col("_v"), list(probs)).alias("_q"))
+    small = small.select(*keys, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
+    large = tagged.filter(F.col("_n") > 2 * accuracy)
+    stats = large.groupBy(*keys).agg(
+        F.first("_n").alias("_n"),
+        F.percentile_approx("_v", [max(0.0, p - margin) for p in probs], accuracy).alias("_lo"),
+        F.percentile_approx("_v", [min(1.0, p + margin) for p in probs], accuracy).alias("_hi"),
+        F.min("_v").alias("_min"),
+        F.max("_v").alias("_max"),
+    )
+    zipped = F.arrays_zip(F.sequence(F.lit(0), F.lit(len(probs) - 1)).alias("i"), F.col("_lo").alias("lo"),
+                          F.col("_hi").alias("hi"), F.array(*[F.lit(float(p)) for p in probs]).alias("p"))
+    targets = stats.select(*keys, "_n", "_min", "_max", F.explode(zipped).alias("t")).select(
+        *keys, "_n", F.col("t.i").alias("i"), F.col("t.p").alias("p"),
+        F.when(F.col("t.p") == 0, F.col("_min")).otherwise(F.col("t.lo")).alias("lo"),
+        F.when(F.col("t.p") == 1, F.col("_max")).otherwise(F.col("t.hi")).alias("hi"),
+    ).withColumn("_pos", F.col("p") * (F.col("_n") - 1))
+    # The bracket table has one row per (group, probability); the planner broadcasts it once small.
+    joined = large.select(*keys, "_v").join(targets, keys)
+    counts = joined.groupBy(*keys, "i").agg(
+        F.count_if(F.col("_v") < F.col("lo")).alias("c_lt"),
+        F.count_if(F.col("_v") == F.col("lo")).alias("c_lo"),
+        F.count_if((F.col("_v") > F.col("lo")) & (F.col("_v") < F.col("hi"))).alias("c_in"),
+    )
+    inside = joined.filter((F.col("_v") > F.col("lo")) & (F.col("_v") < F.col("hi")))
+    w = Window.partitionBy(*[qcol(g) for g in keys], F.col("i")).orderBy("_v")
+    ranked = inside.withColumn("_j", F.row_number().over(w) - 1).select(*keys, "i", "_j", "_v")
+    t = targets.join(counts, [*keys, "i"])
+    t = t.withColumn("ja", F.floor("_pos").cast("long") - F.col("c_lt") - F.col("c_lo"))
+    t = t.withColumn("jb", F.ceil("_pos").cast("long") - F.col("c_lt") - F.col("c_lo"))
+    ra = ranked.select(*keys, "i", F.col("_j").alias("ja"), F.col("_v").alias("va"))
+    rb = ranked.select(*keys, "i", F.col("_j").alias("jb"), F.col("_v").alias("vb"))
+    ab = t.join(ra, [*keys, "i", "ja"], "left").join(rb, [*keys, "i", "jb"], "left")
+
+    def value(j: str, inner: str) -> Column:
+        return F.when(F.col(j) < 0, F.col("lo")).when(F.col(j) < F.col("c_in"), F.col(inner)).otherwise(F.col("hi"))
+
+    va, vb = value("ja", "va"), value("jb", "vb")
+    q = va + (vb - va) * (F.col("_pos") - F.floor(F.col("_pos")))
+    big = ab.groupBy(*keys).agg(*[F.max(F.when(F.col("i") == i, q)).alias(f"q{i}") for i in range(len(probs))])
+    return small.unionByName(big)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablelab.functions.columns import qcol
 from tablelab.functions.specs import lenient_specs
 from tablelab.operators import profile as P
-from tablelab.operators.stats import quantile
+from tablelab.operators.stats import exact_quantiles_by
 from tablelab.queries.sql_common import CLEAN_LISTINGS_CTE, PARSED_SPECS_CTE
 from tablelab.sources.tables import read_clean_listings, read_table
 
@@ -260,17 +260,18 @@ FROM d GROUP BY day
 def seller_price_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per seller: listing count and median of price relative to the median of the same type.
 
-    The per-type medians form a table of one row per type; the per-seller medians aggregate
-    with partial merging, so the hot reseller is folded map-side rather than in one window.
+    Medians are exact but bounded in memory: small groups use the exact aggregate, large ones
+    (the hot reseller holds a tenth of the rows) are bracketed by a sketch and resolved by
+    ranking only the few values inside the bracket.
     """
     df = read_clean_listings(spark, sf_dir).filter(F.col("price").isNotNull() & F.col("typename").isNotNull())
-    per_type = df.groupBy("typename").agg(quantile(F.col("price"), 0.5).alias("_m"))
-    ratio = F.when(F.col("_m") != 0, F.col("price") / F.col("_m"))
-    return (
-        df.join(per_type, "typename")
-        .groupBy("seller_id")
-        .agg(F.count(F.lit(1)).cast("long").alias("listings"), quantile(ratio, 0.5).alias("median_ratio"))
+    per_type = exact_quantiles_by(df, ["typename"], "price", [0.5]).withColumnRenamed("q0", "_m")
+    rated = df.select("seller_id", "typename", "price").join(per_type, "typename").withColumn(
+        "ratio", F.when(F.col("_m") != 0, F.col("price") / F.col("_m"))
     )
+    medians = exact_quantiles_by(rated, ["seller_id"], "ratio", [0.5]).withColumnRenamed("q0", "median_ratio")
+    counts = rated.groupBy("seller_id").agg(F.count(F.lit(1)).cast("long").alias("listings"))
+    return counts.join(medians, "seller_id", "left").select("seller_id", "listings", "median_ratio")
 
 
 SELLER_PRICE_INDEX_SQL = f"""
