@@ -192,3 +192,24 @@ def test_knn_matches_brute_force(spark):
         d = np.sqrt((x - a) ** 2 + (y - b) ** 2)
         order = sorted(range(n), key=lambda j: (d[j], j))[:5]
         assert got[1000 + i] == pytest.approx(label[order].mean(), rel=1e-12)
+
+
+def test_exact_quantiles_by_matches_numpy(spark):
+    from tablelab.operators.stats import exact_quantiles_by
+
+    rng = np.random.default_rng(0)
+    rows = []
+    for g, n in enumerate([5000, 7, 1]):
+        vals = np.round(rng.normal(100, 30, n), 1)
+        if g == 0:
+            vals[:1700] = 100.0  # a third of the group tied on one value
+        rows += [(g, float(v)) for v in vals]
+    rows.append((0, None))
+    df = spark.createDataFrame(rows, "g long, v double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
+    # accuracy 100 sends the large group through the sketch bracket and the small ones through
+    # the exact aggregate.
+    got = {r["g"]: [r[f"q{i}"] for i in range(len(probs))] for r in exact_quantiles_by(df, ["g"], "v", probs, accuracy=100).collect()}
+    for g in range(3):
+        vals = np.array([v for gg, v in rows if gg == g and v is not None])
+        assert got[g] == pytest.approx(list(np.percentile(vals, [p * 100 for p in probs])), rel=1e-12)
