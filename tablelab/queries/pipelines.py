@@ -172,9 +172,8 @@ CLASSIFY_SPEC = TREE_SPEC.__class__(
 )
 
 
-def classify_status(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Random-forest classifier of listing condition from specs and price; per test listing the
-    predicted label and the three class probabilities."""
+def _status_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Test-split condition predictions with class probabilities and the actual label."""
     prep = prepare(read_clean_listings(spark, sf_dir), CLASSIFY_SPEC, with_vector=True)
     label_index = F.array_position(F.array(*[F.lit(s) for s in STATUS_LABELS]), F.col("status")) - 1
     data = prep.data.filter(F.col("status").isin(STATUS_LABELS)).withColumn("status_index", label_index.cast("double"))
@@ -187,10 +186,17 @@ def classify_status(spark: SparkSession, sf_dir: str) -> DataFrame:
                          p[2].alias("p_used"), F.col("status").alias("actual"))
 
 
+def classify_status(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Random-forest classifier of listing condition from specs and price; per test listing the
+    predicted label (highest probability, ties in label order) and the three class
+    probabilities."""
+    return _status_predictions(spark, sf_dir).drop("actual")
+
+
 def classification_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Accuracy, weighted F1 and mean one-vs-rest ROC AUC (ties counted half) of the condition
     classifier on test rows, computed exactly from its predictions."""
-    preds = classify_status(spark, sf_dir).cache()
+    preds = _status_predictions(spark, sf_dir).cache()
     n = preds.count()
     counts = {(r["actual"], r["predicted"]): r["count"] for r in preds.groupBy("actual", "predicted").count().collect()}
     accuracy = sum(v for (a, p), v in counts.items() if a == p) / n if n else None
