@@ -5,7 +5,6 @@ classify listing condition."""
 from __future__ import annotations
 
 import json
-import os
 import time
 
 from pyspark.ml import PipelineModel
@@ -40,7 +39,7 @@ def _rank_by_test_r2(board: DataFrame) -> DataFrame:
     return board.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def fit_and_score(prep, kinds, timed: bool = False):
+def fit_and_score(prep, kinds):
     """Fit each preset on the prepared training rows; a model that fails is skipped. Returns the
     fitted models, their scored rows (model, split, label, prediction) and fit seconds."""
     models, parts, seconds = {}, [], {}
@@ -222,11 +221,3 @@ def classification_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     auc = sum(aucs) / len(aucs) if aucs else None
     preds.unpersist()
     return spark.createDataFrame([(n, accuracy, f1w, auc)], "n bigint, accuracy double, f1_weighted double, auc double")
-
-
-def artifacts_of(spark: SparkSession, sf_dir: str) -> str:
-    return artifacts_dir(spark, sf_dir)
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(path)
