@@ -224,3 +224,25 @@ def select_features(df: DataFrame, wanted_label: str = "price", keep: Sequence[s
         elif isinstance(f.dataType, T.NumericType):
             feats.append(qcol(f.name))
     return df.filter(qcol(label).isNotNull()).select(*[qcol(k) for k in keep], *feats, qcol(label).cast("double").alias("label"))
+
+
+def dedupe(df: DataFrame, subset: Sequence[str] | None = None, keep: str | bool = "first", order_by: Sequence[str] = ()) -> DataFrame:
+    """Remove repeated rows, judged on ``subset`` (all columns by default).
+
+    ``keep='first'`` or ``'last'`` keeps one member of each group, the first or last by
+    ``order_by`` (required then, since rows have no inherent order); ``keep=False`` drops every
+    member of a repeated group. Whole-row de-duplication needs no order.
+    """
+    from pyspark.sql import Window
+
+    cols = list(subset or df.columns)
+    if keep is False:
+        w = Window.partitionBy(*[qcol(c) for c in cols])
+        return df.withColumn("_cnt", F.count(F.lit(1)).over(w)).filter(F.col("_cnt") == 1).drop("_cnt")
+    if not subset or set(cols) == set(df.columns):
+        return df.dropDuplicates()
+    if not order_by:
+        raise ValueError("keeping the first or last member of a group needs order_by")
+    order = [qcol(c).asc() if keep == "first" else qcol(c).desc() for c in order_by]
+    w = Window.partitionBy(*[qcol(c) for c in cols]).orderBy(*order)
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
