@@ -530,13 +530,32 @@ def outliers_zscore(df: DataFrame, columns: Sequence[str], id_col: str, threshol
 def resample_monthly_mean(df: DataFrame, time_col: str, value_col: str) -> DataFrame:
     """Mean of the value per calendar month, labelled by the month's last day; every month from
     the first to the last with any row appears, empty ones with a null mean."""
-    month = F.trunc(F.to_date(qcol(time_col)), "month")
+    return resample_mean(df, time_col, value_col, "M")
+
+
+_PERIODS = {
+    # start of the period containing a date, its end, and the step between periods
+    "D": (lambda d: d, lambda s: s, "INTERVAL 1 DAY"),
+    "W": (lambda d: F.date_sub(d, F.weekday(d)), lambda s: F.date_add(s, 6), "INTERVAL 7 DAY"),
+    "M": (lambda d: F.trunc(d, "month"), lambda s: F.last_day(s), "INTERVAL 1 MONTH"),
+    "Q": (lambda d: F.trunc(d, "quarter"), lambda s: F.last_day(F.add_months(s, 2)), "INTERVAL 3 MONTH"),
+    "Y": (lambda d: F.trunc(d, "year"), lambda s: F.last_day(F.add_months(s, 11)), "INTERVAL 1 YEAR"),
+}
+
+
+def resample_mean(df: DataFrame, time_col: str, value_col: str, freq: str = "M") -> DataFrame:
+    """Mean of the value per calendar period (D day, W week from Monday, M month, Q quarter,
+    Y year), labelled by the period's last day; every period from the first to the last with any
+    row appears, empty ones with a null mean. Only one row per period is built, so the calendar
+    side stays small whatever the row count."""
+    start_of, end_of, step = _PERIODS[freq]
+    period = start_of(F.to_date(qcol(time_col)))
     v = qcol(value_col).cast("double")
-    monthly = df.filter(qcol(time_col).isNotNull()).groupBy(month.alias("_m")).agg(F.avg(v).alias("mean"), F.count(v).cast("long").alias("n"))
-    span = monthly.agg(F.min("_m").alias("a"), F.max("_m").alias("b"))
-    months = span.select(F.explode(F.sequence(F.col("a"), F.col("b"), F.expr("INTERVAL 1 MONTH"))).alias("_m"))
+    grouped = df.filter(qcol(time_col).isNotNull()).groupBy(period.alias("_m")).agg(F.avg(v).alias("mean"), F.count(v).cast("long").alias("n"))
+    span = grouped.agg(F.min("_m").alias("a"), F.max("_m").alias("b"))
+    periods = span.select(F.explode(F.sequence(F.col("a"), F.col("b"), F.expr(step))).alias("_m"))
     return (
-        months.join(monthly, "_m", "left")
-        .select(F.last_day("_m").alias("period_end"), "mean", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
+        periods.join(grouped, "_m", "left")
+        .select(end_of(F.col("_m")).alias("period_end"), "mean", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
         .orderBy("period_end")
     )

@@ -97,9 +97,11 @@ def saved_model(spark: SparkSession, sf_dir: str) -> PipelineModel:
         return PipelineModel.load(path)
 
 
-def score_listings(model: PipelineModel, listings: DataFrame) -> DataFrame:
-    """One predicted price per listing from a saved model with its feature stages."""
-    return model.transform(listings).select("listing_id", F.col("prediction").cast("double").alias("predicted_price"))
+def score_listings(model: PipelineModel, listings: DataFrame, include_features: bool = False) -> DataFrame:
+    """One predicted price per listing from a saved model with its feature stages; with
+    ``include_features`` the prediction follows the input columns."""
+    keep = listings.columns if include_features else ["listing_id"]
+    return model.transform(listings).select(*keep, F.col("prediction").cast("double").alias("predicted_price"))
 
 
 def batch_score(spark: SparkSession, sf_dir: str) -> DataFrame:
