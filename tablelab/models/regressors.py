@@ -34,7 +34,7 @@ PRESETS = {
     "boosted_subsampled": {"n_estimators": 100, "learning_rate": 0.1, "max_depth": 6, "subsample": 0.8},
 }
 
-MAX_BINS = 64
+MAX_BINS = 32
 SEED = 42
 
 

@@ -136,6 +136,10 @@ def exact_quantiles_by(
     tagged = data.join(sizes, keys).checkpoint(eager=True)
     small = tagged.filter(F.col("_n") <= 2 * accuracy).groupBy(*keys).agg(quantile(F.col("_v"), list(probs)).alias("_q"))
     small = small.select(*keys, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
+    # The size table has one row per group; when no group is large the sketch path is skipped.
+    largest = sizes.agg(F.max("_n")).first()[0] or 0
+    if largest <= 2 * accuracy:
+        return small
     large = tagged.filter(F.col("_n") > 2 * accuracy)
     stats = large.groupBy(*keys).agg(
         F.first("_n").alias("_n"),
