@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablelab.functions.columns import normal_pdf, qcol
-from tablelab.operators.stats import equal_width_bin, quantile, widened_bounds
+from tablelab.operators.stats import equal_width_bin, exact_quantiles_by, quantile, widened_bounds
 
 
 def _spark(df: DataFrame) -> SparkSession:
@@ -391,9 +391,12 @@ def box_stats(df: DataFrame, group: str, column: str) -> DataFrame:
     within 1.5 IQR of the box, and the count of values strictly beyond the fences."""
     g, v = qcol(group), qcol(column).cast("double")
     data = df.select(g.alias("_g"), v.alias("_v")).filter(F.col("_g").isNotNull() & F.col("_v").isNotNull())
-    q = data.groupBy("_g").agg(quantile(F.col("_v"), [0.25, 0.5, 0.75]).alias("_q"), F.count(F.lit(1)).alias("n"))
-    q = q.select(
-        "_g", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")
+    # Exact quartiles with bounded memory: a large group (one type holds most rows) is resolved
+    # through a sketch bracket instead of one in-memory value table.
+    quart = exact_quantiles_by(data, ["_g"], "_v", [0.25, 0.5, 0.75])
+    n = data.groupBy("_g").agg(F.count(F.lit(1)).alias("n"))
+    q = quart.join(n, "_g").select(
+        "_g", "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
     ).withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     )

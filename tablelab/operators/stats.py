@@ -131,15 +131,17 @@ def exact_quantiles_by(
     data = df.select(*[qcol(g) for g in keys], v.alias("_v")).filter(F.col("_v").isNotNull())
     margin = 2.0 / accuracy
     sizes = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    # The size table has one row per group. When no group is large, the exact aggregate is
+    # bounded already and the sketch path is not built at all.
+    largest = sizes.agg(F.max("_n")).first()[0] or 0
+    if largest <= 2 * accuracy:
+        out = data.groupBy(*keys).agg(quantile(F.col("_v"), list(probs)).alias("_q"))
+        return out.select(*keys, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
     # Every later step reads these narrow rows, so they are written once instead of recomputed.
     ensure_checkpoint_dir(df.sparkSession)
     tagged = data.join(sizes, keys).checkpoint(eager=True)
     small = tagged.filter(F.col("_n") <= 2 * accuracy).groupBy(*keys).agg(quantile(F.col("_v"), list(probs)).alias("_q"))
     small = small.select(*keys, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
-    # The size table has one row per group; when no group is large the sketch path is skipped.
-    largest = sizes.agg(F.max("_n")).first()[0] or 0
-    if largest <= 2 * accuracy:
-        return small
     large = tagged.filter(F.col("_n") > 2 * accuracy)
     stats = large.groupBy(*keys).agg(
         F.first("_n").alias("_n"),
