@@ -455,3 +455,47 @@ def stratified_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Seeded 80/20 split of priced listings keeping each status's share."""
     df = priced_listings(spark, sf_dir).select("listing_id", "status")
     return _stratified_split(df, "listing_id", "status", 0.2, 42)
+
+
+DROP_SPARSE_COLUMNS_SQL = f"""
+WITH {CLEAN_LISTINGS_CTE},
+u AS (UNPIVOT (SELECT
+        avg((listing_id IS NULL)::INT) AS listing_id, avg((seller_id IS NULL)::INT) AS seller_id,
+        avg((listed_at IS NULL)::INT) AS listed_at, avg((ingested_at IS NULL)::INT) AS ingested_at,
+        avg((company IS NULL)::INT) AS company, avg((typename IS NULL)::INT) AS typename,
+        avg((inches IS NULL)::INT) AS inches, avg((screenresolution IS NULL)::INT) AS screenresolution,
+        avg((touch IS NULL)::INT) AS touch, avg((cpu IS NULL)::INT) AS cpu, avg((ram IS NULL)::INT) AS ram,
+        avg((memory IS NULL)::INT) AS memory, avg((storage_type IS NULL)::INT) AS storage_type,
+        avg((gpu IS NULL)::INT) AS gpu, avg((opsys IS NULL)::INT) AS opsys, avg((weight IS NULL)::INT) AS weight,
+        avg((status IS NULL)::INT) AS status, avg((description IS NULL)::INT) AS description,
+        avg((price IS NULL)::INT) AS price FROM clean)
+      ON COLUMNS(*) INTO NAME col VALUE share)
+SELECT col AS "column", share::DOUBLE AS null_share, share <= 0.5 AS kept FROM u
+"""
+
+_WEIGHT_LENIENT = "TRY_CAST(NULLIF(regexp_extract(weight, '(?i)(\\d+(?:\\.\\d+)?)\\s*kg', 1), '') AS DOUBLE)"
+
+RATIO_FEATURES_SQL = f"""
+WITH {CLEAN_LISTINGS_CTE},
+r AS (SELECT listing_id, price, inches, {_RAM_STRICT} AS ram_gb, {_WEIGHT_LENIENT} AS weight_kg FROM clean)
+SELECT listing_id, CASE WHEN inches <> 0 THEN price / inches END AS price_to_inches_ratio,
+       CASE WHEN weight_kg <> 0 THEN price / weight_kg END AS price_to_weight_kg_ratio,
+       CASE WHEN inches <> 0 THEN ram_gb / inches END AS ram_gb_to_inches_ratio,
+       CASE WHEN weight_kg <> 0 THEN ram_gb / weight_kg END AS ram_gb_to_weight_kg_ratio
+FROM r
+"""
+
+BIN_UNIFORM_SQL = f"""
+WITH {CLEAN_LISTINGS_CTE},
+b AS (SELECT min(inches) AS lo, max(inches) AS hi FROM clean),
+e AS (SELECT lo, hi, (hi - lo) / 5 AS step FROM b)
+SELECT listing_id,
+  CASE WHEN inches IS NULL THEN NULL ELSE
+    ((inches >= lo + 1 * step)::INT + (inches >= lo + 2 * step)::INT + (inches >= lo + 3 * step)::INT + (inches >= lo + 4 * step)::INT) END AS inches_bin,
+  CASE WHEN inches IS NULL THEN NULL ELSE
+    CASE ((inches >= lo + 1 * step)::INT + (inches >= lo + 2 * step)::INT + (inches >= lo + 3 * step)::INT + (inches >= lo + 4 * step)::INT)
+      WHEN 0 THEN printf('%.2f-%.2f', lo, lo + step) WHEN 1 THEN printf('%.2f-%.2f', lo + step, lo + 2 * step)
+      WHEN 2 THEN printf('%.2f-%.2f', lo + 2 * step, lo + 3 * step) WHEN 3 THEN printf('%.2f-%.2f', lo + 3 * step, lo + 4 * step)
+      ELSE printf('%.2f-%.2f', lo + 4 * step, hi) END END AS inches_binned
+FROM clean, e
+"""

@@ -390,3 +390,14 @@ SELECT a AS col_a, b AS col_b,
        count(*)::BIGINT AS count
 FROM d JOIN w USING (a, b) GROUP BY ALL
 """
+
+
+KDE_DENSITY_SQL = f"""
+WITH {CLEAN_LISTINGS_CTE},
+v AS (SELECT price FROM clean WHERE price IS NOT NULL),
+s AS (SELECT count(*) AS n, stddev_samp(price) * pow(count(*), -0.2) AS h, min(price) AS lo, max(price) AS hi FROM v),
+g AS (SELECT p.point::INT AS point, (s.lo - 3 * s.h) + p.point * (((s.hi + 3 * s.h) - (s.lo - 3 * s.h)) / 199) AS x, s.n, s.h
+      FROM range(200) p(point), s)
+SELECT point, any_value(x) AS x, sum(exp(-0.5 * ((x - price) / h) ^ 2) / sqrt(2 * pi())) / (any_value(n) * any_value(h)) AS density
+FROM g, v GROUP BY point
+"""
