@@ -401,3 +401,34 @@ g AS (SELECT p.point::INT AS point, (s.lo - 3 * s.h) + p.point * (((s.hi + 3 * s
 SELECT point, any_value(x) AS x, sum(exp(-0.5 * ((x - price) / h) ^ 2) / sqrt(2 * pi())) / (any_value(n) * any_value(h)) AS density
 FROM g, v GROUP BY point
 """
+
+
+_LISTING_TYPES = [
+    ("listing_id", "bigint"), ("seller_id", "bigint"), ("listed_at", "timestamp_ntz"), ("ingested_at", "timestamp_ntz"),
+    ("company", "string"), ("typename", "string"), ("inches", "double"), ("screenresolution", "string"), ("touch", "string"),
+    ("cpu", "string"), ("ram", "string"), ("memory", "string"), ("storage_type", "string"), ("gpu", "string"),
+    ("opsys", "string"), ("weight", "string"), ("status", "string"), ("description", "string"), ("price", "double"),
+]
+
+TABLE_OVERVIEW_SQL = (
+    "WITH d AS (SELECT count(*) AS rows, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM listings)) AS extra FROM listings)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS \"column\", '{t}' AS data_type, "
+        + (f"(SELECT count(*) FILTER (WHERE {c} IS NULL OR isnan({c})) FROM listings)::BIGINT" if t == "double"
+           else f"(SELECT count(*) FILTER (WHERE {c} IS NULL) FROM listings)::BIGINT")
+        + " AS nulls, rows::BIGINT AS rows, extra::BIGINT AS extra_copies FROM d"
+        for c, t in _LISTING_TYPES
+    )
+)
+
+VIOLIN_DENSITY_SQL = f"""
+WITH {CLEAN_LISTINGS_CTE},
+v AS (SELECT status, price FROM clean WHERE status IS NOT NULL AND price IS NOT NULL),
+b AS (SELECT min(price) AS lo, max(price) AS hi FROM v),
+g AS (SELECT status, count(*) AS n, stddev_samp(price) * pow(count(*), -0.2) AS h FROM v GROUP BY status
+      HAVING count(*) >= 2 AND stddev_samp(price) > 0),
+grid AS (SELECT p.point::INT AS point, b.lo + p.point * ((b.hi - b.lo) / 99) AS x FROM range(100) p(point), b)
+SELECT g.status, grid.point, any_value(grid.x) AS x,
+       sum(exp(-0.5 * ((grid.x - v.price) / g.h) ^ 2) / sqrt(2 * pi())) / (any_value(g.n) * any_value(g.h)) AS density
+FROM g JOIN v USING (status), grid GROUP BY g.status, grid.point
+"""
