@@ -442,18 +442,18 @@ FROM clean, s
 """
 
 
-def priced_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _priced_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _clean(spark, sf_dir).filter(F.col("price").isNotNull())
 
 
 def train_test_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Seeded 80/20 split of priced listings by hash of listing_id."""
-    return _train_test_split(priced_listings(spark, sf_dir).select("listing_id"), "listing_id", 0.2, 42)
+    return _train_test_split(_priced_listings(spark, sf_dir).select("listing_id"), "listing_id", 0.2, 42)
 
 
 def stratified_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Seeded 80/20 split of priced listings keeping each status's share."""
-    df = priced_listings(spark, sf_dir).select("listing_id", "status")
+    df = _priced_listings(spark, sf_dir).select("listing_id", "status")
     return _stratified_split(df, "listing_id", "status", 0.2, 42)
 
 
