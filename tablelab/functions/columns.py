@@ -25,10 +25,6 @@ def blank_to_null(c: Column) -> Column:
     return F.when(c.rlike(r"^\s*$"), F.lit(None)).otherwise(c)
 
 
-def to_double(c: Column) -> Column:
-    return c.try_cast("double")
-
-
 def number_before(
     c: Column,
     unit: str,
@@ -87,7 +83,7 @@ def normal_pdf(z: Column) -> Column:
 
 
 # Coefficients of Acklam's rational approximation to the inverse standard normal CDF
-# (relative error below 1.2e-9), refined by one Halley step against erfc.
+# (relative error below 1.2e-9).
 _A = [-3.969683028665376e01, 2.209460984245205e02, -2.759285104469687e02, 1.383577518672690e02,
       -3.066479806614716e01, 2.506628277459239e00]
 _B = [-5.447609879822406e01, 1.615858368580409e02, -1.556989798598866e02, 6.680131188771972e01,
@@ -117,13 +113,6 @@ def normal_quantile(p: Column) -> Column:
     return F.when(p < p_low, low).when(p > 1 - p_low, high).otherwise(central)
 
 
-def normal_quantile_py(p: float) -> float:
-    """Inverse standard normal CDF for driver-side constants."""
-    from statistics import NormalDist
-
-    return NormalDist().inv_cdf(p)
-
-
 def format_2dp(x: float) -> str:
     """A number with exactly two decimals, rounding half to even on the decimal value."""
     from decimal import ROUND_HALF_EVEN, Decimal

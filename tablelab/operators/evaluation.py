@@ -222,10 +222,4 @@ def interval_coverage(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     covered = ((F.col("lower") <= F.col("actual")) & (F.col("actual") <= F.col("upper"))).cast("double")
     return d.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("long").alias("n"), F.avg(covered).alias("coverage"), F.avg(F.col("upper") - F.col("lower")).alias("mean_width")
-    )
-
-
-def normal_z(confidence: float) -> float:
-    from statistics import NormalDist
-
-    return NormalDist().inv_cdf(0.5 + confidence / 2)
+    )
\ No newline at end of file

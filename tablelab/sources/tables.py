@@ -127,12 +127,12 @@ def normalise_missing(df: DataFrame) -> DataFrame:
 
 
 def clean_listings(raw: DataFrame) -> DataFrame:
-    """One row per ``listing_id`` with missing markers as null.
+    """One row per ``listing_id`` with missing markers as null; rows without a key are rejected.
 
     Repeated deliveries of a listing are exact copies, so keeping any one is exact; the
     de-duplication shuffles on ``listing_id`` only.
     """
-    return normalise_missing(raw).dropDuplicates(["listing_id"])
+    return normalise_missing(raw).filter(F.col("listing_id").isNotNull()).dropDuplicates(["listing_id"])
 
 
 def read_clean_listings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -152,9 +152,4 @@ def ingest_listings(spark: SparkSession, source_dir: str, target_path: str) -> D
     """
     clean = read_clean_listings(spark, source_dir)
     clean.write.mode("overwrite").parquet(target_path)
-    return spark.read.schema(LISTINGS_SCHEMA).parquet(target_path)
-
-
-def null_rejected(raw: DataFrame) -> DataFrame:
-    """Rows an ingest would reject: those without a key."""
-    return raw.filter(F.col("listing_id").isNull())
+    return spark.read.schema(LISTINGS_SCHEMA).parquet(target_path)
\ No newline at end of file
