@@ -432,3 +432,35 @@ SELECT g.status, grid.point, any_value(grid.x) AS x,
        sum(exp(-0.5 * ((grid.x - v.price) / g.h) ^ 2) / sqrt(2 * pi())) / (any_value(g.n) * any_value(g.h)) AS density
 FROM g JOIN v USING (status), grid GROUP BY g.status, grid.point
 """
+
+
+def price_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly exact median asking price per listing type, with the change from the type's
+    previous month that has listings; shows how the market moves under each type.
+
+    Medians are exact with bounded memory (``exact_quantiles_by``); the month-over-month change
+    is a window partitioned by type over at most one row per month.
+    """
+    from pyspark.sql import Window
+
+    df = read_clean_listings(spark, sf_dir).filter(F.col("price").isNotNull() & F.col("typename").isNotNull())
+    monthly = df.withColumn("month", F.trunc(F.to_date("listed_at"), "month"))
+    med = exact_quantiles_by(monthly, ["typename", "month"], "price", [0.5]).withColumnRenamed("q0", "median_price")
+    counts = monthly.groupBy("typename", "month").agg(F.count(F.lit(1)).cast("long").alias("listings"))
+    w = Window.partitionBy("typename").orderBy("month")
+    return (
+        med.join(counts, ["typename", "month"])
+        .withColumn("change", F.col("median_price") - F.lag("median_price").over(w))
+        .select("typename", "month", "listings", "median_price", "change")
+    )
+
+
+PRICE_DRIFT_SQL = f"""
+WITH {CLEAN_LISTINGS_CTE},
+m AS (SELECT typename, date_trunc('month', listed_at)::DATE AS month, count(*)::BIGINT AS listings,
+             quantile_cont(price, 0.5) AS median_price
+      FROM clean WHERE price IS NOT NULL AND typename IS NOT NULL GROUP BY 1, 2)
+SELECT typename, month, listings, median_price,
+       median_price - lag(median_price) OVER (PARTITION BY typename ORDER BY month) AS change
+FROM m
+"""
