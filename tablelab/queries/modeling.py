@@ -331,3 +331,19 @@ def knn_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = prep.data.withColumns(z)
     feats = list(z)
     return knn_predict(data.filter("split = 'train'"), data.filter("split = 'test'"), feats, "listing_id", "label", 5)
+
+
+def price_elasticity_by_spec(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per listing type, the least-squares price change per extra GB of RAM and per extra inch of
+    screen (both fitted jointly with an intercept) over priced listings with both specs; one
+    grouped Gram aggregation serves every type."""
+    from tablelab.functions.specs import ram_gb_strict
+
+    df = read_clean_listings(spark, sf_dir).withColumn("ram_gb", ram_gb_strict(F.col("ram")))
+    df = df.filter(F.col("price").isNotNull() & F.col("ram_gb").isNotNull() & F.col("inches").isNotNull() & F.col("typename").isNotNull())
+    grams = L.grams_by(df, "typename", ["ram_gb", "inches"], "price")
+    rows = []
+    for typename, g in sorted(grams.items()):
+        theta = L.solve(g, "linear") if g.n >= 3 else [None, None, None]
+        rows.append((typename, int(g.n), *[None if t is None else float(t) for t in theta]))
+    return spark.createDataFrame(rows, "typename string, listings bigint, intercept double, per_gb_ram double, per_inch double")

@@ -213,3 +213,21 @@ def test_exact_quantiles_by_matches_numpy(spark):
     for g in range(3):
         vals = np.array([v for gg, v in rows if gg == g and v is not None])
         assert got[g] == pytest.approx(list(np.percentile(vals, [p * 100 for p in probs])), rel=1e-12)
+
+
+def test_price_elasticity_matches_numpy(spark, data_root):
+    import os
+
+    from tablelab.queries.modeling import price_elasticity_by_spec
+    from tablelab.functions.specs import ram_gb_strict
+    from tablelab.sources.tables import read_clean_listings
+
+    sf = os.path.join(data_root, "sf0.001")
+    got = {r["typename"]: r for r in price_elasticity_by_spec(spark, sf).collect()}
+    pdf = (read_clean_listings(spark, sf).withColumn("ram_gb", ram_gb_strict(F.col("ram")))
+           .select("typename", "ram_gb", "inches", "price").dropna().toPandas())
+    for t, grp in pdf.groupby("typename"):
+        z = np.c_[np.ones(len(grp)), grp[["ram_gb", "inches"]].to_numpy()]
+        coef = np.linalg.lstsq(z, grp["price"].to_numpy(), rcond=None)[0]
+        assert got[t]["listings"] == len(grp)
+        assert [got[t]["intercept"], got[t]["per_gb_ram"], got[t]["per_inch"]] == pytest.approx(list(coef), rel=1e-6, abs=1e-6)
