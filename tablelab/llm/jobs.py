@@ -9,6 +9,7 @@ from tablelab.llm.fertility import quality_rules
 from tablelab.llm.minhash import near_duplicates
 from tablelab.llm.mixing import mix_sources, words_taken
 from tablelab.llm.packing import pack_documents
+from tablelab.llm.pseudonyms import pseudonym_key, pseudonymise
 from tablelab.session import table_path
 
 
@@ -34,3 +35,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document in training sequences of 2,048 tokens."""
     return pack_documents(_documents(spark, folder), with_ids=False)
+
+
+def private_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal data and secrets replaced by pseudonyms."""
+    return pseudonymise(_documents(spark, folder), pseudonym_key(spark))
