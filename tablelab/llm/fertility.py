@@ -8,12 +8,12 @@ differ per language, because one vocabulary covers languages unequally.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,7 +101,7 @@ def _repeated_lines(batch: TextBatch) -> np.ndarray:
     return np.bincount(doc[order][1:][same], minlength=len(batch))
 
 
-def measure(texts: list[str | None], rank_file: str) -> pd.DataFrame:
+def measure(texts: list[str | None], rank_file: str) -> dict[str, np.ndarray]:
     """The measures of each text; null and empty texts have zeros."""
     batch = TextBatch(texts)
     n = len(batch)
@@ -118,8 +118,8 @@ def measure(texts: list[str | None], rank_file: str) -> pd.DataFrame:
     }
     tokens = [_token_measures(t, rank_file) for t in texts]
     for i, name in enumerate(("n_tokens", "n_byte_tokens", "token_entropy")):
-        out[name] = [t[i] for t in tokens]
-    return pd.DataFrame(out)
+        out[name] = np.array([t[i] for t in tokens], np.float64 if i == 2 else np.int64)
+    return out
 
 
 def _in_band(lang: Column, q: Column, bands: Mapping[str, Band]) -> Column:
@@ -152,12 +152,13 @@ def quality_rules(docs: DataFrame, rank_file: str | None = None, bands: Mapping[
     """
     file = rank_file or tokenizer_file("byte_bpe_multi_50k.tiktoken")
 
-    @F.pandas_udf(f"struct<{', '.join(p.replace(' ', ':') for p in MEASURES.split(', '))}>")
-    def measured(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for series in texts:
-            values = series.tolist()
-            parts = [measure(values[part], file) for part in chunks(values)]
-            yield pd.concat(parts, ignore_index=True)
+    @F.arrow_udf(MEASURES)
+    def measured(texts: pa.Array) -> pa.Array:
+        parts = [measure([], file)]
+        for begin in range(0, len(texts), 256):
+            values = texts.slice(begin, 256).to_pylist()
+            parts += [measure(values[part], file) for part in chunks(values)]
+        return pa.StructArray.from_arrays([pa.array(np.concatenate([p[name] for p in parts])) for name in parts[0]], names=list(parts[0]))
 
     q = F.col("quality")
     failed = (q["n_words"] < MIN_WORDS) | (100 * q["n_repeat_words"] > MAX_REPEAT_PERCENT * q["n_words"])

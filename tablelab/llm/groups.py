@@ -1,4 +1,4 @@
-"""Whole groups from batches of rows that arrive sorted by group."""
+"""Arrow batches, dealt out anew: small slices for bounded memory, whole groups for group work."""
 
 from __future__ import annotations
 
@@ -8,6 +8,14 @@ import numpy as np
 import pyarrow as pa
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that what a task builds for each batch of
+    texts stays small."""
+    for batch in batches:
+        for begin in range(0, batch.num_rows, rows):
+            yield batch.slice(begin, rows)
+
+
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
     """Yield one table per group. The rows must be sorted by ``keys``, whose values are numbers
     and not null; a group may span batches. Holds one group at a time, so groups must be small

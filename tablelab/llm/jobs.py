@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from tablelab.llm.fertility import quality_rules
 from tablelab.llm.minhash import near_duplicates
 from tablelab.llm.mixing import mix_sources, words_taken
+from tablelab.llm.neighbours import score_quality
 from tablelab.llm.packing import pack_documents
+from tablelab.llm.passages import remove_repeated_passages
 from tablelab.llm.pseudonyms import pseudonym_key, pseudonymise
+from tablelab.llm.toxicity import score_toxicity
+from tablelab.llm.vectors import near_vectors
 from tablelab.session import table_path
 
 
@@ -40,3 +44,23 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def private_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal data and secrets replaced by pseudonyms."""
     return pseudonymise(_documents(spark, folder), pseudonym_key(spark))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document."""
+    return score_toxicity(_documents(spark, folder), spark.read.parquet(table_path(folder, "labels")))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document."""
+    return score_quality(_documents(spark, folder), spark.read.parquet(table_path(folder, "labels")))
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of all near-equal embeddings of the same label."""
+    return near_vectors(spark.read.parquet(table_path(folder, "embeddings")))
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the passages that earlier documents have."""
+    return remove_repeated_passages(_documents(spark, folder))

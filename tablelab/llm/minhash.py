@@ -12,13 +12,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelab.llm.components import connected_components
-from tablelab.llm.groups import sorted_groups
+from tablelab.llm.groups import slices, sorted_groups
 from tablelab.llm.scratch import Scratch
 from tablelab.llm.words import TextBatch, chunks, mix
 
@@ -35,7 +34,7 @@ _VALUE_BITS, _MANTISSA_BITS = 58, 10
 # Documents of one group that are compared with each other in one task: about this many
 # shingles, where a document counts for at least 1,000. Larger groups are split into blocks and
 # every pair of blocks is compared.
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1_000_000
 _LEAST_WEIGHT = 1_000
 
 _RANDOM = np.random.default_rng(58)
@@ -91,7 +90,7 @@ def estimated_jaccard(regs: np.ndarray, sizes: np.ndarray, other: np.ndarray, si
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         ids, texts = batch.column(0), batch.column(1).to_pylist()
         for part in chunks(texts):
             sets = TextBatch(texts[part], lower=True).shingle_sets(words)

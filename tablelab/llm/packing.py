@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelab.llm.groups import sorted_groups
+from tablelab.llm.groups import slices, sorted_groups
 from tablelab.llm.running import running_start
 from tablelab.llm.scratch import Scratch
 from tablelab.llm.vocabulary import load_encoding, tokenizer_file
@@ -79,7 +79,7 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Slot]:
 
 def _pieces(batches: Iterator[pa.RecordBatch], rank_file: str, capacity: int) -> Iterator[pa.RecordBatch]:
     encoding = load_encoding(rank_file, special=True)
-    for batch in batches:
+    for batch in slices(batches):
         rows = []
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             ids = np.array([*encoding.encode(text or "", allowed_special="all"), SEPARATOR_ID], "<u4")

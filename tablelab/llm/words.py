@@ -14,11 +14,11 @@ _RANDOM = np.random.default_rng(20240229)
 _BYTE_KEY = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
 _WINDOW_KEY = _RANDOM.integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
-_IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -50,16 +50,17 @@ _POWERS = _Powers()
 class TextBatch:
     """Byte positions of the words of several texts; null texts count as empty.
 
-    ``first[i]:first[i + 1]`` are the words of text ``i`` in ``start`` and ``end``.
+    ``first[i]:first[i + 1]`` are the words of text ``i`` in ``start`` and ``end``. ``gaps`` says
+    for each byte value whether it separates words.
     """
 
-    def __init__(self, texts: Sequence[str | None], lower: bool = False) -> None:
+    def __init__(self, texts: Sequence[str | None], lower: bool = False, gaps: np.ndarray = IS_SPACE) -> None:
         blobs = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
         self.data = np.frombuffer(b"\n".join(blobs) + b"\n", np.uint8)
         self.bounds = np.concatenate(([0], np.cumsum([len(b) + 1 for b in blobs]))).astype(np.int64)
         if lower:
             self.data = _LOWER[self.data]
-        gap = _IS_SPACE[self.data].astype(np.int8)
+        gap = gaps[self.data].astype(np.int8)
         edge = np.diff(gap, prepend=np.int8(1))
         self.start, self.end = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
         self.first = np.searchsorted(self.start, self.bounds)
