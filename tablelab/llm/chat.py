@@ -41,23 +41,28 @@ def reply_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     whose parent is missing begins a path; messages in a circle belong to none.
     """
     store = Scratch(messages)
-    steps = [store.save(messages.select("tree_id", "node_id", F.col("parent_id").alias("up"), F.coalesce("score", F.lit(0.0)).cast("double").alias("total"), F.lit(1).alias("length")), "steps")]
-    largest = steps[0].groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0
-    while 2 ** (len(steps) - 1) < largest and not steps[-1].where("up IS NOT NULL").isEmpty():
-        last = steps[-1]
-        above = last.select("tree_id", F.col("node_id").alias("up"), F.col("up").alias("_up"), F.col("total").alias("_total"), F.col("length").alias("_length"))
-        further = last.join(above, ["tree_id", "up"], "left").select(
+    reach = messages.select("tree_id", "node_id", F.col("parent_id").alias("up"), F.coalesce("score", F.lit(0.0)).cast("double").alias("total"), F.lit(1).alias("length"))
+    reach = store.save(reach, "steps")
+    largest = reach.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0
+    parents = reach.where("up IS NOT NULL").select("tree_id", F.col("up").alias("node_id")).distinct()
+    # ``steps[k]``: messages with more than 2**k - 1 others above them, and the one 2**k above;
+    # ``ended``: messages whose way to the top is known, which take no part in later rounds
+    steps, ended = [reach.where("up IS NOT NULL")], reach.where("up IS NULL")
+    while 2 ** (len(steps) - 1) < largest and not steps[-1].isEmpty():
+        above = steps[-1].unionByName(ended).select("tree_id", F.col("node_id").alias("up"), F.col("up").alias("_up"), F.col("total").alias("_total"), F.col("length").alias("_length"))
+        further = steps[-1].join(above, ["tree_id", "up"], "left").select(
             "tree_id", "node_id", F.col("_up").alias("up"), (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total"), (F.col("length") + F.coalesce("_length", F.lit(0))).alias("length")
         )
-        steps.append(store.save(further, "steps"))
+        further = store.save(further, "steps")
+        steps.append(further.where("up IS NOT NULL"))
+        ended = ended.unionByName(further.where("up IS NULL"))
 
-    parents = steps[0].where("up IS NOT NULL").select("tree_id", F.col("up").alias("node_id")).distinct()
-    leaves = steps[-1].where("up IS NULL").join(parents, ["tree_id", "node_id"], "left_anti")
+    leaves = ended.join(parents, ["tree_id", "node_id"], "left_anti")
     ranked = leaves.withColumn("branch", F.expr("row_number() OVER (PARTITION BY tree_id ORDER BY total / length DESC, length DESC, node_id)"))
     path = ranked.where(F.col("branch") <= branches).select("tree_id", "branch", "node_id", (F.col("length") - 1).alias("depth"))
     # every distance up the path is one sum of powers of two, so each message is reached once
     for k, step in enumerate(steps):
-        jump = step.where("up IS NOT NULL").select("tree_id", "node_id", "up")
+        jump = step.select("tree_id", "node_id", "up")
         path = path.union(path.join(jump, ["tree_id", "node_id"]).select("tree_id", "branch", F.col("up").alias("node_id"), F.col("depth") - 2**k))
         path = store.save(path.where("depth >= 0"), "paths")
     return path
