@@ -19,18 +19,19 @@ from tablelab.models.stages import LinearPredictor, stage
 
 LINEAR_KINDS = {"linear", "ridge", "lasso", "elastic_net"}
 
-# Default hyperparameters of each named preset.
+# Default hyperparameters of each named preset. Leaves hold enough rows that a single price keyed
+# ten times too high cannot form one of its own.
 PRESETS = {
     "linear": {},
     "ridge": {"alpha": 1.0},
     "lasso": {"alpha": 0.1},
     "elastic_net": {"alpha": 0.1, "l1_ratio": 0.5},
-    "decision_tree": {"max_depth": 10},
-    "random_forest": {"n_estimators": 100, "max_depth": 12},
-    "gradient_boosting": {"n_estimators": 100, "learning_rate": 0.1, "max_depth": 3},
-    "boosted_deep": {"n_estimators": 100, "learning_rate": 0.3, "max_depth": 6},
-    "boosted_leaf_limited": {"n_estimators": 100, "learning_rate": 0.1, "max_depth": 4, "min_samples_leaf": 20},
-    "boosted_subsampled": {"n_estimators": 100, "learning_rate": 0.1, "max_depth": 6, "subsample": 0.8},
+    "decision_tree": {"max_depth": 10, "min_samples_leaf": 20},
+    "random_forest": {"n_estimators": 100, "max_depth": None, "min_samples_leaf": 20},
+    "gradient_boosting": {"n_estimators": 100, "learning_rate": 0.1, "max_depth": 3, "min_samples_leaf": 20},
+    "boosted_deep": {"n_estimators": 100, "learning_rate": 0.3, "max_depth": 6, "min_samples_leaf": 50},
+    "boosted_leaf_limited": {"n_estimators": 100, "learning_rate": 0.1, "max_depth": 4, "min_samples_leaf": 50},
+    "boosted_subsampled": {"n_estimators": 100, "learning_rate": 0.1, "max_depth": 6, "subsample": 0.8, "min_samples_leaf": 50},
 }
 
 MAX_BINS = 32
@@ -41,7 +42,7 @@ SEED = 42
 NO_LIMIT_DEPTH = 30
 
 
-def _depth(value) -> int:
+def tree_depth(value) -> int:
     if value is None or value in ("none", "null"):
         return NO_LIMIT_DEPTH
     return min(int(value), 30)
@@ -54,13 +55,13 @@ def tree_estimator(kind: str, params: dict):
               "minInfoGain": float(p.get("min_info_gain", 0.0)),
               "minInstancesPerNode": int(p.get("min_samples_leaf", 1)), "maxMemoryInMB": 1024, "cacheNodeIds": True}
     if kind == "decision_tree":
-        return DecisionTreeRegressor(maxDepth=_depth(p.get("max_depth")), **common)
+        return DecisionTreeRegressor(maxDepth=tree_depth(p.get("max_depth")), **common)
     if kind == "random_forest":
-        return RandomForestRegressor(numTrees=int(p.get("n_estimators", 100)), maxDepth=_depth(p.get("max_depth")),
+        return RandomForestRegressor(numTrees=int(p.get("n_estimators", 100)), maxDepth=tree_depth(p.get("max_depth")),
                                      featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True, **common)
     if kind in ("gradient_boosting", "boosted_deep", "boosted_leaf_limited", "boosted_subsampled"):
         return GBTRegressor(maxIter=int(p.get("n_estimators", 100)), stepSize=float(p.get("learning_rate", 0.1)) / 2,
-                            maxDepth=_depth(p.get("max_depth", 3)), subsamplingRate=float(p.get("subsample", 1.0)),
+                            maxDepth=tree_depth(p.get("max_depth", 3)), subsamplingRate=float(p.get("subsample", 1.0)),
                             lossType="squared", **common)
     raise ValueError(f"unknown model {kind!r}")
 

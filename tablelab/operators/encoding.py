@@ -1,7 +1,7 @@
 """Categorical encodings and numeric scalings as fit-then-project operators.
 
-Level lists are collected at fit time; their size is checked against ``MAX_LEVELS`` so a
-high-cardinality column fails clearly instead of producing an unbounded projection.
+One-hot columns and saved model stages need their level list at fit time; ``MAX_LEVELS`` makes a
+column with too many fail clearly. Ordinal codes have no such limit.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelab.functions.columns import qcol
-from tablelab.operators.stats import quantile
+from tablelab.operators.stats import quantile, with_global_rank
 
 MAX_LEVELS = 10_000
 
@@ -54,28 +54,41 @@ def encode_onehot(df: DataFrame, columns: Sequence[str], drop_first: bool = True
     return df.select(*keep, *new)
 
 
+def with_label_code(df: DataFrame, column: str, name: str, null_level: str = "nan") -> DataFrame:
+    """Add the 0-based rank of the value among the sorted levels. Levels are ranked and joined back
+    as a table, so their number is not limited."""
+    value = F.coalesce(qcol(column).cast("string"), F.lit(null_level))
+    # the first six bytes as a number sort like the string itself
+    prefix = F.conv(F.rpad(F.hex(F.encode(F.col("_level"), "UTF-8")), 12, "0"), 16, 10).cast("double")
+    levels = with_global_rank(df.select(value.alias("_level")).distinct().withColumn("_prefix", prefix), ["_prefix", "_level"], "_code")
+    coded = df.withColumn("_level", value).join(levels.select("_level", F.col("_code").cast("int").alias("_code")), "_level")
+    return coded.select(*[qcol(c) for c in df.columns if c != name], F.col("_code").alias(name))
+
+
 def encode_label(df: DataFrame, columns: Sequence[str], suffix: str = "_code") -> DataFrame:
-    repl = {f"{c}{suffix}": label_code(c, sorted_levels(df, c, "nan")) for c in columns}
-    return df.withColumns(repl)
+    for c in columns:
+        df = with_label_code(df, c, f"{c}{suffix}")
+    return df
 
 
 def encode_auto(df: DataFrame, columns: Sequence[str], drop_first: bool = True, onehot_max: int = 10) -> DataFrame:
     """Skip constant columns; cast two-valued columns to int where every value parses; one-hot
     below ``onehot_max`` levels, ordinal codes from there on."""
-    keep = [qcol(c) for c in df.columns if c not in columns]
+    counts = df.agg(*[F.count_distinct(qcol(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+    many = [c for i, c in enumerate(columns) if counts[f"n{i}"] >= onehot_max and counts[f"n{i}"] > 2]
+    for c in many:
+        df = with_label_code(df, c, c)
+    few = [c for c in columns if c not in many]
     new: list[Column] = []
-    for c in columns:
+    for c in few:
         levels = sorted_levels(df, c)
         if len(levels) <= 1:
             new.append(qcol(c))
-            continue
-        if len(levels) == 2 and all(_is_int(lv) for lv in levels):
+        elif len(levels) == 2 and all(_is_int(lv) for lv in levels):
             new.append(qcol(c).cast("string").try_cast("int").alias(c))
-        elif len(levels) < onehot_max:
-            new += onehot_columns(c, levels, drop_first)
         else:
-            new.append(label_code(c, sorted_levels(df, c, "nan")).alias(c))
-    return df.select(*keep, *new)
+            new += onehot_columns(c, levels, drop_first)
+    return df.select(*[qcol(c) for c in df.columns if c not in few], *new)
 
 
 def _is_int(s: str) -> bool:

@@ -19,6 +19,7 @@ from tablelab.operators import features as FE
 from tablelab.operators.split import stratified_split as _stratified_split
 from tablelab.operators.split import train_test_split as _train_test_split
 from tablelab.queries.sql_common import CLEAN_LISTINGS_CTE
+from tablelab.session import artifacts_dir
 from tablelab.sources.tables import read_clean_listings
 
 
@@ -27,8 +28,10 @@ def _clean(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_sparse_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Null share per listing column and whether it is kept at threshold 0.5."""
-    report, _ = C.drop_sparse_columns(_clean(spark, sf_dir), 0.5)
+    """Null share per listing column and whether it is kept at threshold 0.5; writes the listings
+    without the dropped columns."""
+    report, kept = C.drop_sparse_columns(_clean(spark, sf_dir), 0.5)
+    kept.write.mode("overwrite").parquet(f"{artifacts_dir(spark, sf_dir)}/listings_without_sparse_columns")
     return report
 
 

@@ -11,14 +11,19 @@ from pyspark.sql import types as T
 from tablelab.functions.columns import qcol
 
 # Tokens read as missing values in delimited text, besides the empty string.
-NA_TOKENS = ["NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A", "n/a", "-NaN", "-nan", "<NA>"]
+NA_TOKENS = ["#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None",
+             "n/a", "nan", "null"]
+
+# Both ways keep blanks, microseconds and line breaks inside quoted fields.
+_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, infer: bool = True) -> DataFrame:
     """Read delimited text with a header row. Missing-value tokens and empty fields become null
     before types are decided: with a schema the fields are cast with ``try_cast``; without one,
     a column becomes a double or a long when every non-null value parses as one."""
-    raw = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
+    raw = spark.read.options(**_OPTIONS, multiLine=True, inferSchema=False).csv(path)
     cleaned = raw.select(*[F.when(F.trim(qcol(c)).isin(NA_TOKENS) | (F.trim(qcol(c)) == ""), F.lit(None)).otherwise(qcol(c)).alias(c)
                            for c in raw.columns])
     if schema is not None:
@@ -42,7 +47,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write with a header row and no index column."""
-    df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+    df.write.mode(mode).options(**_OPTIONS, timestampNTZFormat=_TIMESTAMP, timestampFormat=_TIMESTAMP).csv(path)
 
 
 def clean_column_names(df: DataFrame) -> DataFrame:
