@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelab.functions.columns import normal_quantile, qcol
-from tablelab.operators.stats import equal_width_bin, quantile, with_global_rank
+from tablelab.operators.stats import equal_width_bin, exact_quantiles_by, join_by_keys, with_global_rank
 
 Z95 = 1.959964
 
@@ -99,11 +99,11 @@ def residual_qq(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     the least-squares line of sample on theoretical per key."""
     r = df.select(*keys, (F.col("actual") - F.col("predicted")).alias("sample"), F.col("pred_id"))
     ranked = with_global_rank(r, ["sample", "pred_id"], "_r0", partition_cols=keys)
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys)).cast("double")
+    sizes = r.groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("_n"))
     i = (F.col("_r0") + 1).cast("double")
     mn = F.pow(F.lit(0.5), 1.0 / F.col("_n"))
     m = F.when(F.col("i") == F.col("_n"), mn).when(F.col("i") == 1, 1 - mn).otherwise((F.col("i") - 0.3175) / (F.col("_n") + 0.365))
-    pts = ranked.withColumn("_n", n).withColumn("i", i).withColumn("theoretical", normal_quantile(m))
+    pts = join_by_keys(ranked, sizes, keys).withColumn("i", i).withColumn("theoretical", normal_quantile(m))
     line = pts.groupBy(*keys).agg(
         F.regr_slope(F.col("sample"), F.col("theoretical")).alias("slope"),
         F.regr_intercept(F.col("sample"), F.col("theoretical")).alias("intercept"),
@@ -162,16 +162,14 @@ def actual_vs_predicted(df: DataFrame, keys: Sequence[str], bins: int = 20) -> D
     )
 
 
-def _dist_aggs(v: Column, extra: Sequence[float] = ()) -> list[Column]:
-    probs = [0.5, *extra]
-    return [
-        F.count(v).cast("long").alias("n"),
-        F.avg(v).alias("mean"),
-        quantile(v, probs).alias("_q"),
-        F.stddev_pop(v).alias("std"),
-        F.min(v).alias("min"),
-        F.max(v).alias("max"),
-    ]
+def _distribution(long: DataFrame, keys: Sequence[str], quantiles: dict[str, float]) -> DataFrame:
+    """n, mean, population std, min, max and the named exact quantiles of ``v`` per key."""
+    v = F.col("v")
+    stats = long.groupBy(*keys).agg(
+        F.count(v).cast("long").alias("n"), F.avg(v).alias("mean"), F.stddev_pop(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max")
+    )
+    placed = exact_quantiles_by(long, keys, "v", list(quantiles.values()))
+    return join_by_keys(stats, placed.withColumnsRenamed({f"q{i}": name for i, name in enumerate(quantiles)}), keys, "left")
 
 
 def prediction_distribution(df: DataFrame, model: str = "model") -> DataFrame:
@@ -180,8 +178,7 @@ def prediction_distribution(df: DataFrame, model: str = "model") -> DataFrame:
         qcol(model), F.inline(F.array(F.struct(F.lit("actual").alias("series"), F.col("actual").alias("v")),
                                       F.struct(F.lit("predicted").alias("series"), F.col("predicted").alias("v"))))
     )
-    agg = long.groupBy(model, "series").agg(*_dist_aggs(F.col("v")))
-    return agg.select(model, "series", "n", "mean", F.col("_q")[0].alias("median"), "std", "min", "max")
+    return _distribution(long, [model, "series"], {"median": 0.5}).select(model, "series", "n", "mean", "median", "std", "min", "max")
 
 
 def error_distribution(df: DataFrame, model: str = "model") -> DataFrame:
@@ -196,11 +193,8 @@ def error_distribution(df: DataFrame, model: str = "model") -> DataFrame:
             F.struct(F.lit("squared").alias("error_type"), (err * err).alias("v")),
         )),
     ).filter(F.col("v").isNotNull())
-    agg = long.groupBy(model, "error_type").agg(*_dist_aggs(F.col("v"), [0.9, 0.95]))
-    return agg.select(
-        model, "error_type", "n", "mean", F.col("_q")[0].alias("median"), "std", "min", "max",
-        F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p95"),
-    )
+    found = _distribution(long, [model, "error_type"], {"median": 0.5, "p90": 0.9, "p95": 0.95})
+    return found.select(model, "error_type", "n", "mean", "median", "std", "min", "max", "p90", "p95")
 
 
 def interval_residual(df: DataFrame, keys: Sequence[str], id_col: str = "pred_id", z: float = Z95) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablelab.functions.columns import normal_pdf, qcol
-from tablelab.operators.stats import equal_width_bin, exact_quantiles_by, quantile, widened_bounds
+from tablelab.operators.stats import column_quantiles, equal_width_bin, exact_quantiles_by, quantile, widened_bounds
 
 
 def _spark(df: DataFrame) -> SparkSession:
@@ -76,6 +76,7 @@ def table_overview(df: DataFrame) -> DataFrame:
 def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per numeric column."""
     columns = list(columns or numeric_columns(df))
+    quartiles = column_quantiles(df, columns, [0.25, 0.5, 0.75])
     aggs = []
     for i, c in enumerate(columns):
         v = qcol(c).cast("double")
@@ -84,7 +85,6 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
             F.avg(v).alias(f"m{i}"),
             F.stddev_samp(v).alias(f"s{i}"),
             F.min(v).alias(f"lo{i}"),
-            quantile(v, [0.25, 0.5, 0.75]).alias(f"q{i}"),
             F.max(v).alias(f"hi{i}"),
         ]
     rows = [
@@ -94,9 +94,9 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
             F.col(f"m{i}").alias("mean"),
             F.col(f"s{i}").alias("std"),
             F.col(f"lo{i}").alias("min"),
-            F.col(f"q{i}")[0].alias("q1"),
-            F.col(f"q{i}")[1].alias("median"),
-            F.col(f"q{i}")[2].alias("q3"),
+            F.lit(quartiles[c][0]).cast("double").alias("q1"),
+            F.lit(quartiles[c][1]).cast("double").alias("median"),
+            F.lit(quartiles[c][2]).cast("double").alias("q3"),
             F.col(f"hi{i}").alias("max"),
         )
         for i, c in enumerate(columns)
@@ -106,11 +106,9 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
 
 def iqr_fences(df: DataFrame, columns: Sequence[str], t: float = 1.5) -> dict[str, tuple[float | None, float | None]]:
     """Fitted (lower, upper) fences q1 - t*iqr and q3 + t*iqr per column over non-null values."""
-    row = df.agg(*[quantile(qcol(c).cast("double"), [0.25, 0.75]).alias(f"q{i}") for i, c in enumerate(columns)]).first()
     out = {}
-    for i, c in enumerate(columns):
-        q = row[f"q{i}"]
-        if q is None or q[0] is None:
+    for c, q in column_quantiles(df, columns, [0.25, 0.75]).items():
+        if q[0] is None:
             out[c] = (None, None)
         else:
             iqr = q[1] - q[0]

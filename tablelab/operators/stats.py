@@ -7,7 +7,10 @@ Everything here is an aggregation or a projection that Spark partitions; only sm
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,138 +49,117 @@ def widened_bounds(lo: float, hi: float) -> tuple[float, float]:
     return (lo - 0.5, hi + 0.5) if lo == hi else (lo, hi)
 
 
-def with_global_rank(
-    df: DataFrame,
-    order_cols: Sequence[str],
-    rank_col: str = "rank",
-    partition_cols: Sequence[str] = (),
-    buckets: int = 64,
-) -> DataFrame:
+# Most rows one range of a distributed sort should hold, and the finest cut into ranges.
+ROWS_PER_RANGE = 1_000_000
+MAX_RANGES = 4096
+
+
+def _range_of(df: DataFrame, order_col: str) -> Column:
+    """Number of the value range of ``order_col`` a row falls in, rising with the value (null: 0).
+
+    Ranges hold about equally many rows. There are as many as shuffle partitions, and more once
+    they would exceed ``ROWS_PER_RANGE`` rows each.
+    """
+    value = qcol(order_col).cast("double")
+    probs = [i / MAX_RANGES for i in range(1, MAX_RANGES)]
+    found = df.agg(F.count(value).alias("n"), F.percentile_approx(value, probs, 10 * MAX_RANGES).alias("q")).first()
+    wanted = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), found["n"] // ROWS_PER_RANGE)
+    step = max(1, MAX_RANGES // wanted)
+    cuts = [float("-inf"), *sorted(set((found["q"] or [])[step - 1 :: step]))]
+    # Two short searches, first among every width-th cut and then within one block of cuts.
+    width = math.isqrt(len(cuts) - 1) + 1
+    blocks = [cuts[i : i + width] for i in range(0, len(cuts), width)]
+
+    def at_or_below(bounds: Column) -> Column:
+        return F.size(F.filter(bounds, lambda x: x <= value))
+
+    block = F.greatest(at_or_below(F.lit([b[0] for b in blocks])), F.lit(1))
+    inside = at_or_below(F.element_at(F.array(*[F.lit(b) for b in blocks]), block))
+    return (block - 1) * width + inside
+
+
+def join_by_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with null equal to null; the keys come from the left side."""
+    renamed = right.withColumnsRenamed({k: f"_key{i}" for i, k in enumerate(keys)})
+    same = reduce(and_, [qcol(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)], F.lit(True))
+    return left.join(renamed, same, how).drop(*[f"_key{i}" for i in range(len(keys))])
+
+
+def with_global_rank(df: DataFrame, order_cols: Sequence[str], rank_col: str = "rank", partition_cols: Sequence[str] = ()) -> DataFrame:
     """Add a 0-based row number by ``order_cols`` (ascending), within ``partition_cols`` groups.
 
     A window without a partition would sort the whole table in one task. Instead the first
-    order column is cut into ``buckets`` ranges at approximate quantiles, rows are counted per
-    (group, range), the small count table turns into offsets, and the row number is computed
-    within each range in parallel. Order columns must give a total order for a unique result.
+    order column is cut into ranges, rows are counted per (group, range), the small count table
+    turns into offsets, and the row number is computed within each range in parallel. Order
+    columns must give a total order for a unique result.
     """
-    key = order_cols[0]
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.select(F.percentile_approx(qcol(key).cast("double"), probs, 10_000).alias("q")).first()["q"] or []
-    cuts = sorted({float(x) for x in cuts if x is not None})
-    bucket = F.lit(0)
-    if cuts:
-        # Number of cut points at or below the value: a monotone bucket id.
-        bucket = F.size(F.filter(F.array(*[F.lit(x) for x in cuts]), lambda x: x <= qcol(key).cast("double")))
-    tagged = df.withColumn("_bucket", bucket)
-    parts = [qcol(c) for c in partition_cols]
-    counts = tagged.groupBy(*parts, F.col("_bucket")).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    joined = tagged.join(F.broadcast(offsets), [*partition_cols, "_bucket"], "inner")
-    within = Window.partitionBy(*parts, F.col("_bucket")).orderBy(*[qcol(c) for c in order_cols])
-    return joined.withColumn(rank_col, (F.row_number().over(within) - 1 + F.col("_offset")).cast("long")).drop(
-        "_bucket", "_offset"
-    )
+    groups = list(partition_cols)
+    tagged = df.withColumn("_bucket", _range_of(df, order_cols[0]))
+    counts = tagged.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    within = Window.partitionBy(*groups, "_bucket").orderBy(*[qcol(c) for c in order_cols])
+    rank = (F.row_number().over(within) - 1 + F.col("_offset")).cast("long")
+    return join_by_keys(tagged, offsets, [*groups, "_bucket"]).withColumn(rank_col, rank).drop("_bucket", "_offset")
 
 
 def with_running_sum(
-    df: DataFrame,
-    order_col: str,
-    value_cols: Sequence[str],
-    partition_cols: Sequence[str] = (),
-    buckets: int = 64,
-    inclusive: bool = False,
+    df: DataFrame, order_col: str, value_cols: Sequence[str], partition_cols: Sequence[str] = (), inclusive: bool = False
 ) -> DataFrame:
     """Add ``{v}_before`` = sum of ``v`` over rows with a smaller ``order_col`` (or not larger,
-    with ``inclusive``) within each partition group, for rows with distinct order values.
+    with ``inclusive``) within each partition group, for rows with distinct order values, and
+    ``{v}_total`` = sum of ``v`` over the whole group.
 
-    As in ``with_global_rank``, the order column is cut into ranges at approximate quantiles,
-    each range is summed, and the running sum inside a range is a window over that range only.
+    As in ``with_global_rank``, the order column is cut into ranges, each range is summed, and
+    the running sum inside a range is a window over that range only.
     """
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.select(F.percentile_approx(qcol(order_col).cast("double"), probs, 10_000).alias("q")).first()["q"] or []
-    cuts = sorted({float(x) for x in cuts if x is not None})
-    bucket = F.lit(0)
-    if cuts:
-        bucket = F.size(F.filter(F.array(*[F.lit(x) for x in cuts]), lambda x: x <= qcol(order_col).cast("double")))
-    tagged = df.withColumn("_bucket", bucket)
-    parts = [qcol(c) for c in partition_cols]
-    sums = tagged.groupBy(*parts, F.col("_bucket")).agg(*[F.sum(qcol(v)).alias(f"_s_{v}") for v in value_cols])
-    w = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(*parts, "_bucket", *[F.coalesce(F.sum(f"_s_{v}").over(w), F.lit(0)).alias(f"_o_{v}") for v in value_cols])
-    joined = tagged.join(F.broadcast(offsets), [*partition_cols, "_bucket"], "inner")
-    frame_end = Window.currentRow if inclusive else -1
-    within = Window.partitionBy(*parts, F.col("_bucket")).orderBy(qcol(order_col)).rowsBetween(Window.unboundedPreceding, frame_end)
-    out = joined
-    for v in value_cols:
-        out = out.withColumn(f"{v}_before", F.coalesce(F.sum(qcol(v)).over(within), F.lit(0)) + F.col(f"_o_{v}"))
-    return out.drop("_bucket", *[f"_o_{v}" for v in value_cols])
-
-
-def exact_quantiles_by(
-    df: DataFrame, group_cols: Sequence[str], value_col: str, probs: Sequence[float], accuracy: int = 10_000
-) -> DataFrame:
-    """Exact interpolated quantiles (position p*(n-1)) per group with bounded memory per task.
-
-    Groups of at most 2 * accuracy values use the exact ``percentile`` aggregate, whose state is
-    then bounded. In larger groups a sketch (``percentile_approx``, rank error at most
-    n/accuracy) brackets each target rank between two values lo <= hi; rows are counted below lo
-    and equal to lo, and only the rows strictly between lo and hi (a few n/accuracy, never a
-    tied hot value) are ranked in a window. Output: the group columns and ``q{i}`` per
-    probability.
+    groups = list(partition_cols)
+    tagged = df.withColumn("_bucket", _range_of(df, order_col))
+    sums = tagged.groupBy(*groups, "_bucket").agg(*[F.sum(qcol(v)).alias(f"_s_{v}") for v in value_cols])
+    whole = Window.partitionBy(*groups)
+    earlier = whole.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(
+        *groups, "_bucket",
+        *[F.coalesce(F.sum(f"_s_{v}").over(earlier), F.lit(0)).alias(f"_o_{v}") for v in value_cols],
+        *[F.sum(f"_s_{v}").over(whole).alias(f"{v}_total") for v in value_cols],
+    )
+    within = Window.partitionBy(*groups, "_bucket").orderBy(qcol(order_col))
+    within = within.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+    before = {f"{v}_before": F.coalesce(F.sum(qcol(v)).over(within), F.lit(0)) + F.col(f"_o_{v}") for v in value_cols}
+    return join_by_keys(tagged, offsets, [*groups, "_bucket"]).withColumns(before).drop("_bucket", *[f"_o_{v}" for v in value_cols])
+
+
+def exact_quantiles_by(df: DataFrame, group_cols: Sequence[str], value_col: str, probs: Sequence[float]) -> DataFrame:
+    """Exact interpolated quantiles (position p*(n-1)) per group: the group columns and ``q{i}``
+    per probability. Null values don't count; a group without any other value has no row.
+
+    Rows are first counted per distinct value. Running sums of those counts, distributed over
+    value ranges, tell which values stand at the wanted positions, so no task holds a group.
     """
-    v = qcol(value_col).cast("double")
     keys = list(group_cols)
-    data = df.select(*[qcol(g) for g in keys], v.alias("_v")).filter(F.col("_v").isNotNull())
-    margin = 2.0 / accuracy
-    sizes = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    # The size table has one row per group. When no group is large, the exact aggregate is
-    # bounded already and the sketch path is not built at all.
-    largest = sizes.agg(F.max("_n")).first()[0] or 0
-    if largest <= 2 * accuracy:
-        out = data.groupBy(*keys).agg(quantile(F.col("_v"), list(probs)).alias("_q"))
-        return out.select(*keys, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
-    # Every later step reads these narrow rows, so they are written once instead of recomputed.
+    values = df.select(*[qcol(g) for g in keys], qcol(value_col).cast("double").alias("_v")).where("_v IS NOT NULL")
     ensure_checkpoint_dir(df.sparkSession)
-    tagged = data.join(sizes, keys).checkpoint(eager=True)
-    small = tagged.filter(F.col("_n") <= 2 * accuracy).groupBy(*keys).agg(quantile(F.col("_v"), list(probs)).alias("_q"))
-    small = small.select(*keys, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
-    large = tagged.filter(F.col("_n") > 2 * accuracy)
-    stats = large.groupBy(*keys).agg(
-        F.first("_n").alias("_n"),
-        F.percentile_approx("_v", [max(0.0, p - margin) for p in probs], accuracy).alias("_lo"),
-        F.percentile_approx("_v", [min(1.0, p + margin) for p in probs], accuracy).alias("_hi"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-    )
-    zipped = F.arrays_zip(F.sequence(F.lit(0), F.lit(len(probs) - 1)).alias("i"), F.col("_lo").alias("lo"),
-                          F.col("_hi").alias("hi"), F.array(*[F.lit(float(p)) for p in probs]).alias("p"))
-    targets = stats.select(*keys, "_n", "_min", "_max", F.explode(zipped).alias("t")).select(
-        *keys, "_n", F.col("t.i").alias("i"), F.col("t.p").alias("p"),
-        F.when(F.col("t.p") == 0, F.col("_min")).otherwise(F.col("t.lo")).alias("lo"),
-        F.when(F.col("t.p") == 1, F.col("_max")).otherwise(F.col("t.hi")).alias("hi"),
-    ).withColumn("_pos", F.col("p") * (F.col("_n") - 1))
-    # The bracket table has one row per (group, probability); the planner broadcasts it once small.
-    joined = large.select(*keys, "_v").join(targets, keys)
-    counts = joined.groupBy(*keys, "i").agg(
-        F.count_if(F.col("_v") < F.col("lo")).alias("c_lt"),
-        F.count_if(F.col("_v") == F.col("lo")).alias("c_lo"),
-        F.count_if((F.col("_v") > F.col("lo")) & (F.col("_v") < F.col("hi"))).alias("c_in"),
-    )
-    inside = joined.filter((F.col("_v") > F.col("lo")) & (F.col("_v") < F.col("hi")))
-    w = Window.partitionBy(*[qcol(g) for g in keys], F.col("i")).orderBy("_v")
-    ranked = inside.withColumn("_j", F.row_number().over(w) - 1).select(*keys, "i", "_j", "_v")
-    t = targets.join(counts, [*keys, "i"])
-    t = t.withColumn("ja", F.floor("_pos").cast("long") - F.col("c_lt") - F.col("c_lo"))
-    t = t.withColumn("jb", F.ceil("_pos").cast("long") - F.col("c_lt") - F.col("c_lo"))
-    ra = ranked.select(*keys, "i", F.col("_j").alias("ja"), F.col("_v").alias("va"))
-    rb = ranked.select(*keys, "i", F.col("_j").alias("jb"), F.col("_v").alias("vb"))
-    ab = t.join(ra, [*keys, "i", "ja"], "left").join(rb, [*keys, "i", "jb"], "left")
-
-    def value(j: str, inner: str) -> Column:
-        return F.when(F.col(j) < 0, F.col("lo")).when(F.col(j) < F.col("c_in"), F.col(inner)).otherwise(F.col("hi"))
-
-    va, vb = value("ja", "va"), value("jb", "vb")
-    q = va + (vb - va) * (F.col("_pos") - F.floor(F.col("_pos")))
-    big = ab.groupBy(*keys).agg(*[F.max(F.when(F.col("i") == i, q)).alias(f"q{i}") for i in range(len(probs))])
-    return small.unionByName(big)
+    counts = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    placed = with_running_sum(counts, "_v", ["_n"], keys)
+
+    def value_at(position: Column) -> Column:
+        here = (F.col("_n_before") <= position) & (position < F.col("_n_before") + F.col("_n"))
+        return F.max(F.when(here, F.col("_v")))
+
+    found = []
+    for i, p in enumerate(probs):
+        position = F.lit(float(p)) * (F.col("_n_total") - 1)
+        found += [value_at(F.floor(position)).alias(f"_lo{i}"), value_at(F.ceil(position)).alias(f"_hi{i}"),
+                  F.max(position - F.floor(position)).alias(f"_part{i}")]
+    quantiles = [(F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_part{i}")).alias(f"q{i}") for i in range(len(probs))]
+    return placed.groupBy(*keys).agg(*found).select(*keys, *quantiles)
+
+
+def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict[str, list[float | None]]:
+    """Exact interpolated quantiles of each column; nulls for a column without values."""
+    cells = [F.struct(F.lit(c).alias("column"), qcol(c).cast("double").alias("value")) for c in columns]
+    if not cells:
+        return {}
+    found = exact_quantiles_by(df.select(F.inline(F.array(*cells))), ["column"], "value", probs).collect()
+    by_column = {r["column"]: [r[f"q{i}"] for i in range(len(probs))] for r in found}
+    return {c: by_column.get(c, [None] * len(probs)) for c in columns}

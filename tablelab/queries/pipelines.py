@@ -5,8 +5,10 @@ classify listing condition."""
 from __future__ import annotations
 
 import json
+import logging
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -20,6 +22,8 @@ from tablelab.operators.stats import with_running_sum
 from tablelab.session import artifacts_dir
 from tablelab.sources.tables import read_clean_listings, read_clean_new_listings
 
+log = logging.getLogger(__name__)
+
 RUN_MODELS = ["linear", "ridge", "lasso", "random_forest"]
 
 
@@ -48,7 +52,8 @@ def fit_and_score(prep, kinds):
             start = time.time()
             model = R.fit(prep, kind)
             seconds[kind] = time.time() - start
-        except Exception:  # one failed preset must not stop the others
+        except Exception:
+            log.exception("model %s failed and is left out", kind)
             continue
         models[kind] = model
         parts.append(model.transform(prep.data).select(F.lit(kind).alias("model"), "split", "label",
@@ -87,14 +92,22 @@ def train_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return board.select("model", "train_rmse", "train_mae", "train_r2", "test_rmse", "test_mae", "test_r2", "rank")
 
 
+def best_model_name(spark: SparkSession, sf_dir: str) -> str:
+    """The model that ranks first in the training run of these tables, which runs first if it has
+    not yet."""
+    try:
+        board = spark.read.parquet(f"{artifacts_dir(spark, sf_dir)}/leaderboard")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        board = train_run(spark, sf_dir)
+    return board.where("rank = 1").first()["model"]
+
+
 def saved_model(spark: SparkSession, sf_dir: str) -> PipelineModel:
     """The best model saved by ``train_run`` for these tables, training it first if absent."""
-    path = f"{artifacts_dir(spark, sf_dir)}/best_model"
-    try:
-        return PipelineModel.load(path)
-    except Exception:  # not trained yet for these tables
-        train_run(spark, sf_dir)
-        return PipelineModel.load(path)
+    best_model_name(spark, sf_dir)
+    return PipelineModel.load(f"{artifacts_dir(spark, sf_dir)}/best_model")
 
 
 def score_listings(model: PipelineModel, listings: DataFrame, include_features: bool = False) -> DataFrame:

@@ -207,9 +207,7 @@ def test_exact_quantiles_by_matches_numpy(spark):
     rows.append((0, None))
     df = spark.createDataFrame(rows, "g long, v double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
-    # accuracy 100 sends the large group through the sketch bracket and the small ones through
-    # the exact aggregate.
-    got = {r["g"]: [r[f"q{i}"] for i in range(len(probs))] for r in exact_quantiles_by(df, ["g"], "v", probs, accuracy=100).collect()}
+    got = {r["g"]: [r[f"q{i}"] for i in range(len(probs))] for r in exact_quantiles_by(df, ["g"], "v", probs).collect()}
     for g in range(3):
         vals = np.array([v for gg, v in rows if gg == g and v is not None])
         assert got[g] == pytest.approx(list(np.percentile(vals, [p * 100 for p in probs])), rel=1e-12)
