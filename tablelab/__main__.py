@@ -12,7 +12,7 @@ import argparse
 import importlib
 import inspect
 
-MODULES = ["profiling", "preparation", "correlation", "reports", "modeling", "search", "pipelines", "changefeed", "plans", "auto"]
+MODULES = ["profiling", "preparation", "correlation", "reports", "modeling", "search", "pipelines", "changefeed", "plans", "auto", "market"]
 
 
 def jobs() -> dict:

@@ -100,7 +100,9 @@ def split_listings(clean: DataFrame, seed: int = 42, test_size: float = 0.2) ->
 
 
 def prepare(clean: DataFrame, spec: FeatureSpec, with_vector: bool = False, split: DataFrame | None = None) -> Prepared:
+    """Split, parsed and encoded rows. Those with a feature vector are read many times by the models
+    that need one, so they are written to the checkpoint folder once."""
     split = split if split is not None else split_listings(clean)
     stages, names = fit_feature_stages(split.filter(F.col("split") == "train"), spec, with_vector)
     data = stages.transform(split).withColumn("label", F.col("price").cast("double"))
-    return Prepared(data, stages, names)
+    return Prepared(data.checkpoint() if with_vector else data, stages, names)

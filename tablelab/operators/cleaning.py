@@ -51,7 +51,7 @@ def drop_null_rows(df: DataFrame) -> DataFrame:
 
 def numeric_fill_values(df: DataFrame, columns: Sequence[str], strategy: str = "mean") -> dict[str, float | None]:
     """Fill value per column: mean, interpolated median or 0 of the non-null values."""
-    if strategy in ("zero", "constant"):
+    if strategy in ("zero", "constant") or not columns:
         return {c: 0.0 for c in columns}
     if strategy == "mean":
         aggs = [F.avg(qcol(c).cast("double")).alias(f"v{i}") for i, c in enumerate(columns)]
@@ -65,7 +65,7 @@ def numeric_fill_values(df: DataFrame, columns: Sequence[str], strategy: str = "
 
 def categorical_fill_values(df: DataFrame, columns: Sequence[str], strategy: str = "most_frequent") -> dict[str, str | None]:
     """Fill value per column: the most frequent non-null value (smallest on a tie) or 'Unknown'."""
-    if strategy in ("constant", "unknown"):
+    if strategy in ("constant", "unknown") or not columns:
         return {c: "Unknown" for c in columns}
     if strategy != "most_frequent":
         raise ValueError(f"unknown categorical strategy {strategy!r}")

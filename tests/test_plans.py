@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from tablelab.plans.apply import apply_feature_plan
+from tablelab.plans.apply import apply_feature_plan, apply_preprocessing_plan
 from tablelab.plans.validate import plan_error, validate_plans
 
 
@@ -46,3 +46,20 @@ def test_feature_plan_adds_named_columns(spark):
     assert rows[3]["ram_gb_to_inches_ratio"] is None  # zero denominator
     assert rows[1]["ram_gb^3"] == 512.0
     assert rows[1]["inches_binned"] == "7.80-15.60"
+
+
+def test_text_in_arithmetic_counts_as_missing(spark):
+    df = spark.createDataFrame([(1, "2kg", 4.0), (2, "2", 4.0)], "listing_id long, weight string, inches double")
+    out, _ = apply_feature_plan(df, {"interaction_features": [["weight", "inches"]], "ratio_features": {"numerators": ["inches"], "denominators": ["weight"]}})
+    rows = {r["listing_id"]: r for r in out.collect()}
+    assert rows[1]["weight_x_inches"] is None and rows[1]["inches_to_weight_ratio"] is None
+    assert rows[2]["weight_x_inches"] == 8.0 and rows[2]["inches_to_weight_ratio"] == 2.0
+
+
+def test_outliers_are_clipped_by_default_and_removed_from_training_on_request(spark):
+    rows = [(i, float(i % 5), 100.0) for i in range(40)] + [(99, 1000.0, 100.0)]
+    df = spark.createDataFrame(rows, "listing_id long, inches double, price double")
+    train, test, _ = apply_preprocessing_plan(df, df, {})
+    assert train.count() == test.count() == 41 and train.agg({"inches": "max"}).first()[0] < 1000
+    train, test, _ = apply_preprocessing_plan(df, df, {"outlier_handling": {"method": "remove", "threshold": 3}})
+    assert (train.count(), test.count()) == (40, 41)
