@@ -9,11 +9,11 @@ their full shingle sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelab.llm.components import connected_components
@@ -32,8 +32,7 @@ BANDS = REGISTERS // BAND
 _VALUE_BITS, _MANTISSA_BITS = 58, 10
 
 # Documents of one group that are compared with each other in one task: about this many
-# shingles, where a document counts for at least 1,000. Larger groups are split into blocks and
-# every pair of blocks is compared.
+# shingles, where a document counts for at least 1,000. Larger groups are split into blocks.
 BLOCK_SHINGLES = 1_000_000
 _LEAST_WEIGHT = 1_000
 
@@ -110,10 +109,10 @@ def _signatures(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Re
             )
 
 
-def _linked(sets: list[np.ndarray], regs: np.ndarray, threshold: float) -> np.ndarray:
+def _linked(sets: list[np.ndarray], regs: np.ndarray, known: np.ndarray, threshold: float) -> np.ndarray:
     """For each set the index of the first member of its component, where sets with a Jaccard
-    similarity of at least ``threshold`` are linked. Walks each component breadth first and
-    compares a reached set only with those not reached yet."""
+    similarity of at least ``threshold`` are linked, and so are those with the same ``known``
+    number. Walks each component and compares a reached set only with those not reached yet."""
     size = np.array([len(s) for s in sets], np.int64)
     distinct, code = np.unique(np.concatenate(sets), return_inverse=True)
     begin = np.cumsum(size) - size
@@ -126,6 +125,10 @@ def _linked(sets: list[np.ndarray], regs: np.ndarray, threshold: float) -> np.nd
         root[first], rest = first, rest[1:]
         while queue and len(rest):
             x = queue.pop()
+            mates = rest[known[rest] == known[x]]
+            root[mates] = first
+            queue.extend(mates)
+            rest = rest[root[rest] < 0]
             near = rest[(size[rest] * 100 >= percent * size[x]) & (size[x] * 100 >= percent * size[rest])]
             if size[x] >= REGISTERS and len(near):
                 margin = 5 * np.sqrt(threshold * (1 - threshold) / REGISTERS)
@@ -148,15 +151,65 @@ def _linked(sets: list[np.ndarray], regs: np.ndarray, threshold: float) -> np.nd
 def _confirm(batches: Iterator[pa.RecordBatch], words: int, threshold: float) -> Iterator[pa.RecordBatch]:
     for group in sorted_groups(batches, ["cluster", "left", "right"]):
         group = group.sort_by("doc_id")
-        ids, texts = group["doc_id"].to_numpy(), group["text"].to_pylist()
+        ids, known, texts = group["doc_id"].to_numpy(), group["known"].to_numpy(), group["text"].to_pylist()
         sets = [s for part in chunks(texts) for s in TextBatch(texts[part], lower=True).shingle_sets(words)]
         regs = np.frombuffer(b"".join(group["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
-        root = ids[_linked(sets, regs, threshold)]
+        root = ids[_linked(sets, regs, known, threshold)]
         linked = root != ids
         whole = group["blocks"][0].as_py() == 1
         yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(root[linked]), pa.array(np.full(linked.sum(), whole))], names=["a", "b", "whole"])
 
 
+_WEIGHT = f"sum(greatest(n_shingles, {_LEAST_WEIGHT}))"
+
+
+def _blocks(weight: Column) -> Column:
+    return F.ceil(weight / BLOCK_SHINGLES).cast("int")
+
+
+def _dealt(members: DataFrame, turn: int) -> DataFrame:
+    """Deal the members of each cluster into blocks, in another way each turn."""
+    blocks = members.groupBy("cluster").agg(_blocks(F.expr(_WEIGHT)).alias("blocks"))
+    place = F.pmod(F.xxhash64("doc_id", F.lit(turn)), "blocks").cast("int")
+    return members.join(blocks, "cluster").withColumn("left", place).withColumn("right", place).withColumn("known", F.col("doc_id"))
+
+
+def _link_blocks(large: DataFrame, links: DataFrame, compare: Callable[[DataFrame], DataFrame], store: Scratch) -> DataFrame:
+    """Components of clusters that take several blocks, given the ``links`` inside each block.
+
+    The first documents of what was linked are dealt into new blocks and compared again, as long
+    as that at least halves them. By then one component has most of a group of near copies.
+    Whatever is still outside the largest component of its cluster is compared with all blocks,
+    so no link is lost, and members of the largest one are not compared with each other.
+    """
+    heads, new, count = large, links, large.count()
+    while True:
+        heads = store.save(heads.join(new.select(F.col("a").alias("doc_id")), "doc_id", "left_anti"), "heads")
+        before, count = count, heads.count()
+        if count * 2 > before:
+            break
+        new = compare(_dealt(heads, count)).select("a", "b")
+        links = links.union(new)
+
+    found = connected_components(links).select(F.col("node").alias("doc_id"), "component")
+    members = large.join(found, "doc_id", "left").withColumn("known", F.coalesce("component", "doc_id")).drop("component")
+    sizes = members.groupBy("cluster", "known").agg(F.expr(_WEIGHT).alias("weight"))
+    outline = (
+        sizes.groupBy("cluster")
+        .agg(F.max(F.struct("weight", "known")).alias("top"), F.sum("weight").alias("weight"))
+        .select("cluster", F.col("top.known").alias("largest"), _blocks(F.col("weight") - F.col("top.weight")).alias("outer"), _blocks(F.col("top.weight")).alias("inner"))
+        .where("outer > 0")
+    )
+    place = "pmod(xxhash64(doc_id), if(known = largest, inner, outer)) + if(known = largest, outer, 0)"
+    placed = (
+        members.join(outline, "cluster")
+        .withColumn("block", F.expr(place).cast("int"))
+        .withColumn("other", F.explode(F.expr("filter(sequence(0, if(known = largest, outer, outer + inner) - 1), i -> i <> block)")))
+        .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other"), "blocks": F.col("outer") + F.col("inner")})
+    )
+    return connected_components(links.union(compare(placed).select("a", "b")))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """Group documents whose word-shingle sets have a Jaccard similarity of at least
     ``similarity``, directly or through others.
@@ -181,21 +234,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     shared = banded.select("doc_id", F.expr("min(doc_id) OVER (PARTITION BY band)").alias("first"))
     clusters = connected_components(shared.where("first < doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
 
-    members = clusters.withColumnRenamed("node", "doc_id").join(reps.select("doc_id", "n_shingles", "registers"), "doc_id")
-    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
-    blocks = members.groupBy("component").agg(F.ceil(F.sum(weight) / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    placed = (
-        members.join(blocks, "component")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-        .withColumn("other", F.explode(F.expr("filter(sequence(0, blocks - 1), i -> blocks = 1 OR i <> block)")))
-        .select("doc_id", "registers", "blocks", F.col("component").alias("cluster"), F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
-    )
-    together = placed.join(source, "doc_id").repartition("cluster", "left", "right").sortWithinPartitions("cluster", "left", "right")
-    links = store.save(together.mapInArrow(lambda b: _confirm(b, shingle_words, similarity), "a long, b long, whole boolean"), "confirmed")
+    def compare(placed: DataFrame) -> DataFrame:
+        texts = placed.select("doc_id", "registers", "known", "blocks", "cluster", "left", "right").join(source, "doc_id")
+        together = texts.repartition("cluster", "left", "right").sortWithinPartitions("cluster", "left", "right")
+        return store.save(together.mapInArrow(lambda b: _confirm(b, shingle_words, similarity), "a long, b long, whole boolean"), "confirmed")
+
+    members = clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")).join(reps.select("doc_id", "n_shingles", "registers"), "doc_id")
+    dealt = _dealt(members, 0)
+    links = compare(dealt)
     joined = links.where("whole").select(F.col("a").alias("node"), F.col("b").alias("component"))
-    split = links.where("NOT whole").select("a", "b")
-    if not split.isEmpty():
-        joined = joined.union(connected_components(split))
+    large = store.save(dealt.where("blocks > 1").select(members.columns), "large")
+    if not large.isEmpty():
+        joined = joined.union(_link_blocks(large, links.where("NOT whole").select("a", "b"), compare, store))
 
     of_class = classes.join(joined, classes["rep"] == joined["node"], "left").select("digest", F.coalesce("component", "rep").alias("found"))
     return (

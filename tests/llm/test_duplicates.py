@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
+from tablelab.llm import minhash
 from tablelab.llm.components import connected_components
 from tablelab.llm.minhash import drop_near_duplicates, near_duplicates
 from tablelab.llm.passages import remove_repeated_passages
@@ -32,13 +34,16 @@ def edited(rng, words, share):
     return out
 
 
-def test_groups_match_brute_force(spark):
+@pytest.mark.parametrize("block_shingles", [minhash.BLOCK_SHINGLES, 3_000])
+def test_groups_match_brute_force(spark, monkeypatch, block_shingles):
+    monkeypatch.setattr(minhash, "BLOCK_SHINGLES", block_shingles)
     rng = np.random.default_rng(3)
     texts: list[str | None] = []
     for size in (8, 12, 60, 300):
         for _ in range(3):
             base = [f"w{n}" for n in rng.integers(0, 400, size)]
             texts += [" ".join(edited(rng, base, s)) for s in (0, 0, 0.01, 0.03, 0.05, 0.08)]
+    texts += [" ".join(edited(rng, base, 0.02)) for _ in range(40)]
     texts += [None, "", "  \n", "one two", "One  TWO", "one two three"]
     got = {r["doc_id"]: r for r in near_duplicates(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()}
     sets = []
