@@ -93,8 +93,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Re
         ids, texts = batch.column(0), batch.column(1).to_pylist()
         for part in chunks(texts):
             sets = TextBatch(texts[part], lower=True).shingle_sets(words)
-            regs = registers(sets)
-            keys = band_keys(regs)
+            keys = band_keys(registers(sets))
             # the order-free digest of a set: two sums of differently mixed hashes
             digest = [np.array([mix(s).sum(dtype=np.uint64), mix(s ^ _SEED[0]).sum(dtype=np.uint64)], np.uint64).tobytes() for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -102,10 +101,9 @@ def _signatures(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Re
                     ids.slice(part.start, part.stop - part.start),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(digest, pa.binary()),
-                    pa.array([r.tobytes() for r in regs], pa.binary()),
                     pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * BANDS, keys.reshape(-1)),
                 ],
-                names=["doc_id", "n_shingles", "digest", "registers", "bands"],
+                names=["doc_id", "n_shingles", "digest", "bands"],
             )
 
 
@@ -152,8 +150,9 @@ def _confirm(batches: Iterator[pa.RecordBatch], words: int, threshold: float) ->
     for group in sorted_groups(batches, ["cluster", "left", "right"]):
         group = group.sort_by("doc_id")
         ids, known, texts = group["doc_id"].to_numpy(), group["known"].to_numpy(), group["text"].to_pylist()
-        sets = [s for part in chunks(texts) for s in TextBatch(texts[part], lower=True).shingle_sets(words)]
-        regs = np.frombuffer(b"".join(group["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        parts = [TextBatch(texts[part], lower=True).shingle_sets(words) for part in chunks(texts)]
+        # counted anew: registers are quicker to make than to store and shuffle for every document
+        sets, regs = [s for part in parts for s in part], np.concatenate([registers(part) for part in parts])
         root = ids[_linked(sets, regs, known, threshold)]
         linked = root != ids
         whole = group["blocks"][0].as_py() == 1
@@ -225,7 +224,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     """
     store = Scratch(docs)
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketched = source.mapInArrow(lambda b: _signatures(b, shingle_words), "doc_id long, n_shingles long, digest binary, registers binary, bands array<long>")
+    sketched = source.mapInArrow(lambda b: _signatures(b, shingle_words), "doc_id long, n_shingles long, digest binary, bands array<long>")
     sketches = store.save(sketched, "sketches")
     classes = store.save(sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("rep")), "classes")
     reps = sketches.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
@@ -235,11 +234,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     clusters = connected_components(shared.where("first < doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
 
     def compare(placed: DataFrame) -> DataFrame:
-        texts = placed.select("doc_id", "registers", "known", "blocks", "cluster", "left", "right").join(source, "doc_id")
+        texts = placed.select("doc_id", "known", "blocks", "cluster", "left", "right").join(source, "doc_id")
         together = texts.repartition("cluster", "left", "right").sortWithinPartitions("cluster", "left", "right")
         return store.save(together.mapInArrow(lambda b: _confirm(b, shingle_words, similarity), "a long, b long, whole boolean"), "confirmed")
 
-    members = clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")).join(reps.select("doc_id", "n_shingles", "registers"), "doc_id")
+    members = clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")).join(reps.select("doc_id", "n_shingles"), "doc_id")
     dealt = _dealt(members, 0)
     links = compare(dealt)
     joined = links.where("whole").select(F.col("a").alias("node"), F.col("b").alias("component"))
