@@ -34,6 +34,9 @@ PRESETS = {
     "boosted_subsampled": {"n_estimators": 100, "learning_rate": 0.1, "max_depth": 6, "subsample": 0.8, "min_samples_leaf": 50},
 }
 
+# Names of boosting libraries that plans may use, and the preset that stands for each.
+BOOSTING_NAMES = {"xgboost": "boosted_deep", "lightgbm": "boosted_leaf_limited", "catboost": "boosted_subsampled"}
+
 MAX_BINS = 32
 SEED = 42
 
@@ -74,28 +77,32 @@ def fit_linear(prepared: Prepared, kind: str, params: dict | None = None) -> Tra
 
 
 class KnnModel:
-    """Five-nearest-neighbour predictions from the standardised numeric features."""
+    """Predictions from the ``k`` nearest training rows on standardised numeric features.
+    ``scales`` holds each feature's mean and standard deviation."""
 
-    def __init__(self, prepared: Prepared, numeric: list[str], k: int = 5):
-        stats = prepared.train.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(numeric)],
-                                   *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(numeric)]).first()
-        self.z = {f"_z{i}": (F.col(c) - F.lit(stats[f"m{i}"])) / F.lit(stats[f"s{i}"] or 1.0) for i, c in enumerate(numeric)}
-        self.train = prepared.train.withColumns(self.z).select("listing_id", "label", *self.z)
-        self.k = k
+    def __init__(self, train: DataFrame, scales: dict[str, tuple[float, float]], k: int = 5):
+        self.train, self.scales, self.k = train, scales, k
 
     def transform(self, df: DataFrame) -> DataFrame:
         from tablelab.models.knn import knn_predict
 
-        rows = df.withColumns(self.z)
-        preds = knn_predict(self.train, rows.select("listing_id", *self.z), list(self.z), "listing_id", "label", self.k)
+        z = {f"_z{i}": (F.col(c) - F.lit(m)) / F.lit(s) for i, (c, (m, s)) in enumerate(self.scales.items())}
+        train, rows = (x.withColumns(z) for x in (self.train, df))
+        preds = knn_predict(train.select("listing_id", "label", *z), rows.select("listing_id", *z), list(z), "listing_id", "label", self.k)
         return df.join(preds, "listing_id")
 
 
+def fit_knn(train: DataFrame, numeric: list[str], k: int = 5) -> KnnModel:
+    stats = train.agg(*[f(c).alias(f"{n}{i}") for i, c in enumerate(numeric) for n, f in (("m", F.avg), ("s", F.stddev_pop))]).first()
+    return KnnModel(train.select("listing_id", "label", *numeric), {c: (stats[f"m{i}"], stats[f"s{i}"] or 1.0) for i, c in enumerate(numeric)}, k)
+
+
 NUMERIC_FOR_DISTANCE = ["inches", "ram_gb", "weight_kg", "cpu_ghz"]
 
 
 def fit(prepared: Prepared, kind: str, params: dict | None = None) -> Transformer:
     """A fitted model that adds a ``prediction`` column to prepared rows."""
+    kind = BOOSTING_NAMES.get(kind, kind)
     if kind in LINEAR_KINDS:
         return fit_linear(prepared, kind, params)
     if kind == "adaboost":
@@ -105,11 +112,11 @@ def fit(prepared: Prepared, kind: str, params: dict | None = None) -> Transforme
     if kind == "svr":
         from tablelab.models.iterative import fit_svr
 
-        return fit_svr(prepared.train, prepared.features)
+        return fit_svr(prepared.train, prepared.features, iterations=int((params or {}).get("iterations", 150)))
     if kind == "mlp":
         from tablelab.models.iterative import fit_mlp
 
-        return fit_mlp(prepared.train, prepared.features)
+        return fit_mlp(prepared.train, prepared.features, iterations=int((params or {}).get("iterations", 300)))
     if kind == "knn":
-        return KnnModel(prepared, [c for c in NUMERIC_FOR_DISTANCE if c in prepared.features])
+        return fit_knn(prepared.train, [c for c in NUMERIC_FOR_DISTANCE if c in prepared.features])
     return tree_estimator(kind, params or {}).fit(prepared.train)
\ No newline at end of file

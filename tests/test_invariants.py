@@ -7,6 +7,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml import PipelineModel
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 
 from tablelab.models import regressors as R
 from tablelab.models.prepare import FeatureSpec, prepare
+from tablelab.models.saved import load_model, save_model
 from tablelab.operators.cleaning import dedupe
 from tablelab.operators.profile import histogram
+from tablelab.queries.search import cv_forest, cv_tree
 
 SPEC = FeatureSpec(lenient=["ram_gb"], numeric=["inches", "ram_gb"], categorical=["typename"])
 
@@ -83,3 +86,22 @@ def test_dedupe_is_idempotent(spark, rows):
     once = sorted(map(tuple, dedupe(df).collect()), key=str)
     twice = sorted(map(tuple, dedupe(dedupe(df)).collect()), key=str)
     assert once == twice == sorted(set(rows), key=str)
+
+
+@pytest.mark.parametrize("kind", ["ridge", "adaboost", "svr", "knn", "mlp", "catboost"])
+def test_every_kind_of_model_reloads_to_the_same_predictions(spark, tmp_path, kind):
+    raw = _listings(spark)
+    prep = prepare(raw, SPEC, with_vector=True)
+    small = {"adaboost": {"n_estimators": 3}, "svr": {"iterations": 5}, "mlp": {"iterations": 5}, "catboost": {"n_estimators": 3, "min_samples_leaf": 5}}
+    model = R.fit(prep, kind, small.get(kind))
+    save_model(spark, prep.stages, model, str(tmp_path))
+    want = {r["listing_id"]: r["prediction"] for r in model.transform(prep.data).collect()}
+    got = {r["listing_id"]: r["prediction"] for r in load_model(spark, str(tmp_path)).transform(raw).collect()}
+    assert got == pytest.approx(want) and len(set(want.values())) > 1
+
+
+def test_a_deep_tree_scores_shallow_ones_as_if_they_were_fitted(spark):
+    prep = prepare(_listings(spark), SPEC, with_vector=True)
+    folded = prep.train.withColumn("fold", F.expr("cast(listing_id % 5 AS int)")).cache()
+    draws = [{"max_depth": d, "min_samples_leaf": leaf} for d in (1, 3, None) for leaf in (1, 10)]
+    assert [s for s, _ in cv_forest(folded, draws)] == pytest.approx([s for s, _ in cv_tree(prep, folded, "decision_tree", draws)])
