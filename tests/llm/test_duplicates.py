@@ -101,7 +101,23 @@ def test_repeated_passages_go_and_clean_text_stays(spark):
     got = {r["doc_id"]: r for r in remove_repeated_passages(spark.createDataFrame(rows, DOCS + ", removed_words int")).collect()}
     assert {i for i, r in got.items() if r["removed_words"]} == {6, 9, 20}
     assert all(got[i]["text"] == docs[i] for i in docs if i not in (6, 9, 20))
-    assert all(60 <= got[i]["removed_words"] <= 90 for i in (6, 9))
+    assert all(got[i]["removed_words"] == 90 for i in (6, 9))
     for i in (6, 9):  # nothing but words of the passage is gone
         left = got[i]["text"].lower().split()
         assert left[: 50 + i] == docs[i].lower().split()[: 50 + i] and left[-70:] == docs[i].lower().split()[-70:]
+
+
+def test_every_repeated_passage_goes_to_its_exact_ends(spark):
+    rng = np.random.default_rng(8)
+
+    def text(n):
+        return " ".join(f"w{k}" for k in rng.integers(0, 100_000, n))
+
+    rows, want = [], {}
+    for i in range(600):
+        size = [51, 30, 29][i % 3]
+        shared, before, after = text(size), text(int(rng.integers(0, 60))), text(int(rng.integers(0, 60)))
+        rows += [(i, f"{text(40)} {shared} {text(40)}"), (1000 + i, f"{before} {shared} {after}")]
+        want[1000 + i] = f"{before} {shared} {after}".split() if size < 30 else f"{before} {after}".split()
+    got = {r["doc_id"]: r["text"].split() for r in remove_repeated_passages(spark.createDataFrame(rows, DOCS)).where("doc_id >= 1000").collect()}
+    assert got == want
