@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import shutil
 import tempfile
 
 import numpy as np
@@ -13,6 +14,7 @@ import pytest
 
 from tablelab.operators.changes import merge_changes
 from tablelab.operators.profile import kde_density
+from tablelab.queries.changefeed import hourly_listing_stats_stream
 from tablelab.streaming.jobs import current_listings, stream_change_summaries
 
 UPDATE_SCHEMA = "update_id long, listing_id long, op string, price double, status string, updated_at timestamp_ntz, ingested_at timestamp_ntz"
@@ -53,6 +55,15 @@ def test_stream_restart_gives_the_same_table(spark):
     assert streamed == batch
 
 
+def test_replaced_table_is_read_whole(spark, data_root):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for size in ("sf0.001", "sf0.01"):
+        shutil.copyfile(f"{data_root}/{size}/listings.parquet", f"{folder}/listings.parquet")
+        want = spark.read.parquet(f"{data_root}/{size}/listings.parquet").where("listed_at IS NOT NULL").select("listing_id").distinct().count()
+        for _ in range(2):
+            assert hourly_listing_stats_stream(spark, folder).where("window_start IS NOT NULL").groupBy().sum("listings").first()[0] == want
+
+
 def test_kde_matches_direct_sum(spark):
     values = [1.0, 1.0, 2.5, 3.0, 3.0, 3.0, 7.0, None, 10.0]
     df = spark.createDataFrame([(v,) for v in values], "price double")
