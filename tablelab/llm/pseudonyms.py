@@ -26,19 +26,33 @@ _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 # linear in long texts.
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 PHONE = r"(?<![0-9+])\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])"
+# Without a country code: ten digits as 3-3-4, five pairs from 0 on, or an area code that begins with 0.
+TEN_DIGITS = r"(?<![0-9+-])(?:1[ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![ -]?[0-9])"
+LOCAL_PHONE = TEN_DIGITS + r"|(?<![0-9+.-])(?:0[1-9](?:[ .-][0-9]{2}){4}|\(?0[0-9]{2,4}\)?[ /-][0-9]{3,4}[ -]?[0-9]{3,4})(?![ -]?[0-9])"
 ADDRESS = rf"(?<![0-9.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?[0-9])"
-DATE = r"(?<![0-9-])(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9-])"
+_MONTH = r"(?:Jan(?:uary)?|Feb(?:ruary)?|Mar(?:ch)?|Apr(?:il)?|May|June?|July?|Aug(?:ust)?|Sep(?:tember)?|Oct(?:ober)?|Nov(?:ember)?|Dec(?:ember)?)"
+_YEAR = "(?:19|20)[0-9]{2}"
+DATE = (
+    rf"(?<![0-9-])(?:{_YEAR}([-/.])[01][0-9]\1[0-3][0-9]|[0-3]?[0-9]([-/.])[0-3]?[0-9]\2{_YEAR}|[0-3]?[0-9] {_MONTH} {_YEAR})(?![0-9-])"
+    rf"|(?<![A-Za-z]){_MONTH} [0-3]?[0-9], {_YEAR}(?![0-9-])"
+)
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
-CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
+# A run of numbers that may hold a card number; it ends where a date or phone number begins.
+CARD = rf"(?<![0-9])[0-9](?:[ -]?(?!{_YEAR}-[01][0-9]-[0-3][0-9](?![0-9-])|(?:{TEN_DIGITS}))[0-9]){{12,60}}(?![0-9])"
 ACCESS_KEY = r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])"
 PASSWORD = r"""(?i:password|passwd|secret|api_?key|token)[=:][^\s"']++"""
 HEX_TOKEN = r"(?<![0-9A-Za-z])[0-9a-f]{32,64}(?![0-9A-Za-z])"
-ANY = "|".join([EMAIL, PASSWORD, ACCESS_KEY, HEX_TOKEN, PHONE, ADDRESS, DATE, SOCIAL, CARD])
+ANY = "|".join([EMAIL, PASSWORD, ACCESS_KEY, HEX_TOKEN, PHONE, ADDRESS, DATE, SOCIAL, LOCAL_PHONE, CARD])
 
 # Dates from 1900-01-01 to 2099-12-31: 73,049 days, which is 17 times 4,297.
 FIRST_DAY, DAY_RADIX = "1900-01-01", (17, 4297)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed only once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _digest(key: str, step: Column, other: Column) -> Column:
     return F.sha2(F.concat_ws("|", F.lit(key), step.cast("string"), other.cast("string")), 256)
 
@@ -99,15 +113,45 @@ def luhn_sum(digits: Column) -> Column:
 def _card(value: Column, key: str) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     body = permute_text(F.substring(digits, F.lit(1), F.length(digits) - 1), key, (DIGITS,))
-    check = (10 - luhn_sum(F.concat(body, F.lit("0")))) % 10
-    whole = F.concat(body, check.cast("string"))
 
-    def placed(char: Column, i: Column) -> Column:
-        before = F.length(F.regexp_replace(F.substring(value, F.lit(1), i + 1), "[^0-9]", ""))
-        return F.when(char.rlike("[0-9]"), F.substring(whole, before, F.lit(1))).otherwise(char)
+    def regrouped(whole: Column) -> Column:
+        def placed(char: Column, i: Column) -> Column:
+            before = F.length(F.regexp_replace(F.substring(value, F.lit(1), i + 1), "[^0-9]", ""))
+            return F.when(char.rlike("[0-9]"), F.substring(whole, before, F.lit(1))).otherwise(char)
+
+        return F.when(digits == value, whole).otherwise(F.array_join(F.transform(F.split(value, ""), placed), ""))
+
+    return _once(_once(body, lambda b: F.concat(b, ((10 - luhn_sum(F.concat(b, F.lit("0")))) % 10).cast("string"))), regrouped)
+
+
+def _cards(value: Column, key: str) -> Column:
+    """Replace a valid card number, or else those among the neighbouring numbers of a run."""
+
+    def valid(text: Column) -> Column:
+        return _once(F.regexp_replace(text, "[^0-9]", ""), lambda digits: F.when(F.length(digits).between(13, 19), luhn_sum(digits) == 0).otherwise(False))
+
+    def inside(groups: Column) -> Column:
+        def joined(i: Column, n: Column) -> Column:
+            return F.regexp_replace(F.array_join(F.slice(groups, i, n), ""), "[ -]$", "")
 
-    regrouped = F.array_join(F.transform(F.split(value, ""), placed), "")
-    return F.when(luhn_sum(digits) != 0, value).when(digits == value, whole).otherwise(regrouped)
+        def usual(i: Column) -> Column:
+            return _once(joined(i, F.lit(4)), lambda text: text.rlike("^[0-9]{4}(?:[ -][0-9]{4}){3}$") & valid(text))
+
+        def step(acc: Column, i: Column) -> Column:
+            # Up to five groups make a card number. Four groups of four digits are the most usual and
+            # go before other numbers whose check digit is right by chance.
+            sizes = F.filter(F.array(*[F.lit(n) for n in (4, 3, 5, 2, 1)]), lambda n: (i + n - 1 <= F.size(groups)) & valid(joined(i, n)) & (usual(i) | ~F.exists(F.sequence(i, i + n - 1), usual)))
+
+            def taken(n: Column) -> Column:
+                card = F.concat(_once(joined(i, n), lambda text: _card(text, key)), F.regexp_extract(F.element_at(groups, i + n - 1), "[ -]?$", 0))
+                text = F.when(n.isNotNull(), card).otherwise(F.element_at(groups, i))
+                return F.struct(F.concat(acc["text"], text).alias("text"), (i + F.coalesce(n, F.lit(1))).alias("next"))
+
+            return F.when(i < acc["next"], acc).otherwise(_once(F.get(sizes, F.lit(0)), taken))
+
+        return F.aggregate(F.sequence(F.lit(1), F.size(groups)), F.struct(F.lit("").alias("text"), F.lit(1).alias("next")), step, lambda acc: acc["text"])
+
+    return F.when(valid(value), _card(value, key)).otherwise(_once(F.regexp_extract_all(value, F.lit("[0-9]+[ -]?"), F.lit(0)), inside))
 
 
 def _address(value: Column, key: str) -> Column:
@@ -118,9 +162,26 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    day = F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date")
-    moved = permute_number(F.datediff(day, F.lit(FIRST_DAY).cast("date")), key, DAY_RADIX)
-    return F.coalesce(F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), moved.cast("int")), "yyyy-MM-dd"), value)
+    """Another date, written the same way. Where both are possible, the day comes before the month."""
+    mark = F.regexp_extract(value, "[-/.]", 0)
+    day, month = "(?:0[1-9]|[12][0-9]|3[01])", "(?:0[1-9]|1[0-2])"
+    name = F.when(value.rlike("[A-Za-z]{4}"), "MMMM").otherwise("MMM")
+    form = (
+        F.when(value.rlike("^[0-9]{4}"), F.concat(F.lit("yyyy"), mark, F.lit("MM"), mark, F.lit("dd")))
+        .when(value.rlike("^[A-Za-z]"), F.concat(name, F.lit(" d, yyyy")))
+        .when(value.rlike("[A-Za-z]"), F.concat(F.lit("d "), name, F.lit(" yyyy")))
+        .when(value.rlike(f"^{day}[-/.]{month}[-/.]"), F.concat(F.lit("dd"), mark, F.lit("MM"), mark, F.lit("yyyy")))
+        .when(value.rlike(f"^{month}[-/.]{day}[-/.]"), F.concat(F.lit("MM"), mark, F.lit("dd"), mark, F.lit("yyyy")))
+        .when(value.rlike("^[0-9]+[-/.](?:0?[1-9]|1[0-2])[-/.]"), F.concat(F.lit("d"), mark, F.lit("M"), mark, F.lit("yyyy")))
+        .otherwise(F.concat(F.lit("M"), mark, F.lit("d"), mark, F.lit("yyyy")))
+    )
+
+    def moved(form: Column) -> Column:
+        found = F.try_to_timestamp(value, form).cast("date")
+        days = permute_number(F.datediff(found, F.lit(FIRST_DAY).cast("date")), key, DAY_RADIX)
+        return F.call_function("date_format", F.date_add(F.lit(FIRST_DAY).cast("date"), days.cast("int")), form)
+
+    return F.coalesce(_once(form, moved), value)
 
 
 def _tail(value: Column, key: str, kept: str, alphabets: tuple[str, ...] = (DIGITS, LOWER, UPPER)) -> Column:
@@ -137,11 +198,12 @@ def _email(value: Column, key: str) -> Column:
 KINDS: list[tuple[str, Callable[[Column, str], Column]]] = [
     ("@", _email),
     ("[=:]", lambda v, k: _tail(v, k, "[^=:]*[=:]")),
+    (f"^(?:{DATE})$", _date),
+    (f"^(?:{LOCAL_PHONE})$", lambda v, k: permute_text(v, k, (DIGITS,))),
     ("^AKIA", lambda v, k: _tail(v, k, "AKIA", (DIGITS + UPPER,))),
     ("^[0-9a-f]*[a-f]|^[0-9]{32}", lambda v, k: permute_text(v, k, (HEX,))),
     (r"^\+", lambda v, k: _tail(v, k, r"\+[0-9]{1,3}", (DIGITS,))),
     (r"\.", _address),
-    ("^[0-9]{4}-[0-9]{2}-[0-9]{2}$", _date),
     ("^[0-9]{3}-[0-9]{2}-[0-9]{4}$", lambda v, k: permute_text(v, k, (DIGITS,))),
 ]
 
@@ -152,7 +214,7 @@ def pseudonym(value: Column, key: str) -> Column:
     out = F.when(F.lit(False), value)
     for pattern, permute in KINDS:
         out = out.when(value.rlike(pattern), permute(value, key))
-    return out.otherwise(_card(value, key))
+    return out.otherwise(_cards(value, key))
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
@@ -160,7 +222,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     access keys, passwords and long hexadecimal tokens in ``text`` replaced by pseudonyms.
 
     All other columns and rows stay, and so does the length of every text except where an IP
-    address changes its number of digits. Null and empty texts stay as they are. The same ``key``
+    address or a date written without leading zeros or with a month's name changes its length. Null and empty texts stay as they are. The same ``key``
     gives the same pseudonyms in every run.
     """
     found = F.regexp_extract_all("text", F.lit(ANY), 0)
