@@ -14,6 +14,7 @@ from tablelab.llm.passages import remove_repeated_passages
 from tablelab.llm.pseudonyms import pseudonym_key, pseudonymise
 from tablelab.llm.toxicity import score_toxicity
 from tablelab.llm.vectors import near_vectors
+from tablelab.llm.whitening import whiten_vectors
 from tablelab.session import table_path
 
 
@@ -64,3 +65,13 @@ def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the passages that earlier documents have."""
     return remove_repeated_passages(_documents(spark, folder))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding on the first principal components, one row for each component."""
+    whitened, fitted = whiten_vectors(spark.read.parquet(table_path(folder, "embeddings")))
+    explained = F.array(*[F.lit(float(e)) for e in fitted.explained]) if fitted else F.array().cast("array<double>")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.count if fitted else 0).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(fitted.identity_error if fitted else 0.0).alias("identity_error"),
+    )
