@@ -12,6 +12,7 @@ from tablelab.llm.neighbours import score_quality
 from tablelab.llm.packing import pack_documents
 from tablelab.llm.passages import remove_repeated_passages
 from tablelab.llm.pseudonyms import pseudonym_key, pseudonymise
+from tablelab.llm.search import rank_documents
 from tablelab.llm.toxicity import score_toxicity
 from tablelab.llm.vectors import near_vectors
 from tablelab.llm.whitening import whiten_vectors
@@ -75,3 +76,8 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.count if fitted else 0).cast("long").alias("n"), "deviation", "whitened",
         F.get(explained, F.col("at")).alias("explained"), F.lit(fitted.identity_error if fitted else 0.0).alias("identity_error"),
     )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best documents for every benchmark item."""
+    return rank_documents(_documents(spark, folder), spark.read.parquet(table_path(folder, "benchmark")))
