@@ -13,6 +13,7 @@ from tablelab.llm.packing import pack_documents
 from tablelab.llm.passages import remove_repeated_passages
 from tablelab.llm.pseudonyms import pseudonym_key, pseudonymise
 from tablelab.llm.search import rank_documents
+from tablelab.llm.suffixes import remove_repeated_strings
 from tablelab.llm.toxicity import score_toxicity
 from tablelab.llm.vectors import near_vectors
 from tablelab.llm.whitening import whiten_vectors
@@ -81,3 +82,9 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best documents for every benchmark item."""
     return rank_documents(_documents(spark, folder), spark.read.parquet(table_path(folder, "benchmark")))
+
+
+def unique_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is left without byte strings that occur more than once."""
+    cleaned = remove_repeated_strings(_documents(spark, folder))
+    return cleaned.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

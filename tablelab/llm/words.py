@@ -47,23 +47,17 @@ class _Powers:
 _POWERS = _Powers()
 
 
-class TextBatch:
-    """Byte positions of the words of several texts; null texts count as empty.
+def utf8(text: str | None) -> bytes:
+    return (text or "").encode("utf-8", "surrogatepass")
 
-    ``first[i]:first[i + 1]`` are the words of text ``i`` in ``start`` and ``end``. ``gaps`` says
-    for each byte value whether it separates words.
-    """
 
-    def __init__(self, texts: Sequence[str | None], lower: bool = False, gaps: np.ndarray = IS_SPACE) -> None:
-        blobs = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
+class ByteBatch:
+    """Several byte strings in a row, each followed by a line break; string ``i`` begins at
+    ``bounds[i]``."""
+
+    def __init__(self, blobs: Sequence[bytes]) -> None:
         self.data = np.frombuffer(b"\n".join(blobs) + b"\n", np.uint8)
         self.bounds = np.concatenate(([0], np.cumsum([len(b) + 1 for b in blobs]))).astype(np.int64)
-        if lower:
-            self.data = _LOWER[self.data]
-        gap = gaps[self.data].astype(np.int8)
-        edge = np.diff(gap, prepend=np.int8(1))
-        self.start, self.end = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
-        self.first = np.searchsorted(self.start, self.bounds)
         self._prefix: np.ndarray | None = None
 
     def __len__(self) -> int:
@@ -80,6 +74,23 @@ class TextBatch:
             self._prefix = np.concatenate(([np.uint64(0)], np.cumsum(_BYTE_KEY[self.data] * up[: len(self.data)], dtype=np.uint64)))
         return mix((self._prefix[end] - self._prefix[start]) * down[start])
 
+
+class TextBatch(ByteBatch):
+    """Byte positions of the words of several texts; null texts count as empty.
+
+    ``first[i]:first[i + 1]`` are the words of text ``i`` in ``start`` and ``end``. ``gaps`` says
+    for each byte value whether it separates words.
+    """
+
+    def __init__(self, texts: Sequence[str | None], lower: bool = False, gaps: np.ndarray = IS_SPACE) -> None:
+        super().__init__([utf8(t) for t in texts])
+        if lower:
+            self.data = _LOWER[self.data]
+        gap = gaps[self.data].astype(np.int8)
+        edge = np.diff(gap, prepend=np.int8(1))
+        self.start, self.end = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
+        self.first = np.searchsorted(self.start, self.bounds)
+
     def word_hashes(self) -> np.ndarray:
         return self.hashes(self.start, self.end)
 
