@@ -32,17 +32,20 @@ LENGTH = 200
 SPREAD = 160
 GRAM = 24
 CORE = LENGTH - SPREAD + 1
-# Anchors with more different surroundings than this are compared by a shuffle instead of in one task.
+# Anchors with more different surroundings than this are too many to be sorted in one task. Their
+# windows are split by distance to the anchor, which leaves more bytes that all windows of a part
+# hold, until few enough share them. A part of width one holds equal windows only.
 SORTED_AT_ONCE = 1000
-_STEPS = [2**k for k in reversed(range(LENGTH.bit_length()))]
+WIDTHS = (40, 10, 3, 1)
 
 _RUN = "core long, whole long, key long, anchor int, before int, after int"
+_PIECE = "times long, key long, anchor int, before int, after int, piece binary"
 
 
 def window_runs(batch: ByteBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring windows with one anchor: first and last window, and the anchor."""
-    grams = np.arange(max(0, len(batch.data) - GRAM + 1))
-    lowest = batch.hashes(grams, grams + GRAM) >> np.uint64(32) << np.uint64(32) | grams.astype(np.uint64)
+    lowest = batch.gram_hashes(GRAM) & np.uint64(0xFFFFFFFF00000000)
+    lowest |= np.arange(len(lowest), dtype=np.uint64)  # of equal hashes the first one counts
     width = 1
     while width < SPREAD:
         step = min(width, SPREAD - width)
@@ -67,16 +70,6 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["core", "whole", "key", "anchor", "before", "after"])
 
 
-def _agreement(batch: ByteBatch, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many bytes, up to ``LENGTH``, the suffixes at ``a`` and ``b`` have in common."""
-    same = np.zeros(len(a), np.int64)
-    for step in _STEPS:
-        room = np.minimum(same + step, LENGTH)
-        grown = (same + step <= LENGTH) & (batch.hashes(a + same, a + room) == batch.hashes(b + same, b + room))
-        same += step * grown
-    return same
-
-
 def sort_suffixes(batch: ByteBatch, suffix: np.ndarray, group: np.ndarray) -> np.ndarray:
     """Sort the suffixes of each group by their first ``LENGTH`` bytes. ``group`` must not fall."""
     suffix = suffix.copy()
@@ -92,7 +85,7 @@ def sort_suffixes(batch: ByteBatch, suffix: np.ndarray, group: np.ndarray) -> np
         while (open_ := np.flatnonzero(low < high)).size:  # each suffix looks for its place in the neighbouring run
             middle = (low[open_] + high[open_]) // 2
             a, b = suffix[middle], suffix[open_]
-            same = _agreement(batch, a, b)
+            same = batch.agreement(a, b, LENGTH)
             equal = same == LENGTH
             behind = np.where(equal, run[open_] % 2 == 1, batch.data[a + np.minimum(same, LENGTH - 1)] < batch.data[b + np.minimum(same, LENGTH - 1)])
             low[open_[behind]], high[open_[~behind]] = middle[behind] + 1, middle[~behind]
@@ -106,7 +99,7 @@ def repeated_suffixes(batch: ByteBatch, suffix: np.ndarray, group: np.ndarray) -
     """Those suffixes whose first ``LENGTH`` bytes another suffix of their group has too."""
     ordered = sort_suffixes(batch, suffix, group)
     near = np.flatnonzero(np.diff(group) == 0)
-    near = near[_agreement(batch, ordered[near], ordered[near + 1]) == LENGTH]
+    near = near[batch.agreement(ordered[near], ordered[near + 1], LENGTH) == LENGTH]
     for part in np.array_split(near, len(near) // 10_000 + 1):
         across = np.arange(LENGTH)
         if (batch.data[ordered[part][:, None] + across] != batch.data[ordered[part + 1][:, None] + across]).any():
@@ -121,10 +114,27 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes that each wanted run of windows covers."""
     for batch in slices(batches):
         for key, text, wanted in zip(batch["key"], batch["text"], batch["wanted"]):
-            raw, runs = utf8(text.as_py()), wanted.values.flatten()
-            core, n, fulls, anchor, before, after = runs
+            raw, (core, fulls, times, anchor, before, after) = utf8(text.as_py()), wanted.values.flatten()
             cut = [raw[a - b : a - c + LENGTH] for a, b, c in zip(anchor.to_pylist(), before.to_pylist(), after.to_pylist())]
-            yield pa.RecordBatch.from_arrays([core, n, fulls, pa.array([key.as_py()] * len(cut), pa.int64()), anchor, before, after, pa.array(cut, pa.binary())], names=["core", "n", "fulls", "key", "anchor", "before", "after", "piece"])
+            columns = core, fulls, times, pa.array([key.as_py()] * len(cut), pa.int64()), anchor, before, after, pa.array(cut, pa.binary())
+            yield pa.RecordBatch.from_arrays(list(columns), names=["core", "fulls", "times", "key", "anchor", "before", "after", "piece"])
+
+
+def _split(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Runs cut where the distance to the anchor passes a multiple of ``width``."""
+    for batch in slices(batches, 1000):
+        pieces, held = batch["piece"].to_pylist(), ByteBatch(batch["piece"].to_pylist())
+        inverse = ByteBatch([])
+        inverse.data = ~held.data  # other bytes, so other keys: a second, independent hash
+        first, last = batch["before"].to_numpy().astype(np.int64), batch["after"].to_numpy().astype(np.int64)
+        parts = first // width - last // width + 1
+        row = np.repeat(np.arange(len(parts)), parts)
+        low = (last[row] // width + np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)) * width
+        before, after, anchor = np.minimum(first[row], low + width - 1), np.maximum(last[row], low), held.bounds[row] + first[row]
+        core, whole = held.hashes(anchor - low, anchor - low - width + 1 + LENGTH), inverse.hashes(anchor - before, anchor - after + LENGTH)
+        cut = [pieces[r][a : a + n] for r, a, n in zip(row, first[row] - before, before - after + LENGTH)]
+        columns = core.view(np.int64), whole.view(np.int64), batch["times"].to_numpy()[row], batch["key"].to_numpy()[row], batch["anchor"].to_numpy()[row], before.astype(np.int32), after.astype(np.int32)
+        yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in columns), pa.array(cut, pa.binary())], names=["core", "whole", "times", "key", "anchor", "before", "after", "piece"])
 
 
 def _windows(batch: pa.RecordBatch) -> tuple[ByteBatch, np.ndarray, np.ndarray, np.ndarray]:
@@ -169,18 +179,6 @@ def _as_spans(rows: pa.RecordBatch, row: np.ndarray, start: np.ndarray, held: By
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "begin", "end"])
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A 128-bit digest of every window; ``n`` is how often the run it belongs to occurs."""
-    for batch in slices(batches, 1000):
-        held, row, start, _ = _windows(batch)
-        inverse = ByteBatch([])
-        inverse.data = ~held.data  # other bytes, so other keys: a second, independent hash
-        front, back = held.hashes(start, start + LENGTH), inverse.hashes(start, start + LENGTH)
-        begin = batch["anchor"].to_numpy()[row] - batch["before"].to_numpy()[row] + start - held.bounds[row]
-        columns = front.view(np.int64), back.view(np.int64), batch["key"].to_numpy()[row], begin.astype(np.int32), batch["n"].to_numpy()[row]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["front", "back", "key", "begin", "times"])
-
-
 def _without(text: str | None, spans: list[dict] | None) -> tuple[bytes, int, int]:
     """The bytes of ``text`` outside all spans, how many are removed, and in how many runs."""
     raw, kept, at, runs = utf8(text), [], 0, 0
@@ -197,6 +195,17 @@ def _without(text: str | None, spans: list[dict] | None) -> tuple[bytes, int, in
 _KEPT = T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType())])
 
 
+def _compared(runs: DataFrame, total: int, store: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The spans of runs that occur again as a whole; and one each of the different runs around
+    equal anchors, where any of them may still repeat in part."""
+    place = [c for c in ("key", "anchor", "before", "after", "piece") if c in runs.columns]
+    wholes = store.save(runs.groupBy("core", "whole").agg(F.sum("times").alias("times"), F.count("*").alias("n"), F.min(F.struct(*place)).alias("one")), "whole-runs")
+    again = join_on_counted(runs.drop("times"), wholes.where("times > 1").select("core", "whole", "n"), ["core", "whole"], total)
+    partly = wholes.groupBy("core").agg(F.count("*").alias("n"), F.min("times").alias("least")).where("n > 1 AND least = 1").drop("least")
+    different = join_on_counted(wholes.drop("n", "whole"), partly, ["core"], total).select("core", F.col("n").alias("fulls"), "times", "one.*")
+    return store.save(again.selectExpr("key", "anchor - before AS begin", f"anchor - after + {LENGTH} AS end"), "spans"), different
+
+
 def repeated_spans(docs: DataFrame, store: Scratch) -> DataFrame:
     """(key, begin, end): byte spans that together cover every repeated string of ``LENGTH`` bytes.
 
@@ -205,24 +214,21 @@ def repeated_spans(docs: DataFrame, store: Scratch) -> DataFrame:
     runs = store.save(docs.select("key", "text").mapInArrow(_runs, _RUN), "runs")
     total = max(1, runs.count())
     cores = store.save(runs.groupBy("core").agg(F.count("*").alias("n")).where("n > 1"), "cores")
-    shared = store.save(join_on_counted(runs, cores, ["core"], total).drop("n"), "shared-runs")
+    shared = store.save(join_on_counted(runs, cores, ["core"], total).drop("n").withColumn("times", F.lit(1).cast("long")), "shared-runs")
     store.drop(runs, cores)
-    wholes = store.save(shared.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "anchor", "before", "after")).alias("one")), "whole-runs")
-    # All windows of a run that occurs twice are repeated.
-    again = wholes.where("n > 1").select("core", "whole", "n")
-    spans = join_on_counted(shared, again, ["core", "whole"], total).selectExpr("key", "anchor - before AS begin", f"anchor - after + {LENGTH} AS end")
-    # Other runs may repeat in part. They are sorted with all different runs around equal anchors.
-    partly = wholes.groupBy("core").agg(F.count("*").alias("fulls"), F.min("n").alias("least")).where("fulls > 1 AND least = 1").select("core", "fulls", F.col("fulls").alias("n"))
-    wanted = join_on_counted(wholes.withColumnRenamed("n", "times"), partly, ["core"], total).select("one.key", F.struct("core", "times", "fulls", "one.anchor", "one.before", "one.after").alias("run"))
-    by_document = wanted.groupBy("key").agg(F.collect_list("run").alias("wanted"))  # bounded by the length of the text
-    pieces = store.save(docs.select("key", "text").join(by_document, "key").mapInArrow(_pieces, "core long, n long, fulls long, key long, anchor int, before int, after int, piece binary"), "pieces")
-
-    few = pieces.where(F.col("fulls") <= SORTED_AT_ONCE).repartition("core").sortWithinPartitions("core")
-    in_part = few.mapInArrow(_sorted_spans, "key long, begin int, end int")
-    windows = store.save(pieces.where(F.col("fulls") > SORTED_AT_ONCE).mapInArrow(_digests, "front long, back long, key long, begin int, times long"), "windows")
-    often = windows.groupBy("front", "back").agg(F.count("*").alias("n"), F.max("times").alias("most")).where("n > 1 OR most > 1").drop("most")
-    in_large = join_on_counted(windows, often, ["front", "back"], max(1, windows.count())).selectExpr("key", "begin", f"begin + {LENGTH} AS end")
-    return spans.unionByName(in_part).unionByName(in_large)
+    spans, different = _compared(shared, total, store)
+    by_document = different.groupBy("key").agg(F.collect_list(F.struct("core", "fulls", "times", "anchor", "before", "after")).alias("wanted"))  # bounded by the length of the text
+    pieces = store.save(docs.select("key", "text").join(by_document, "key").mapInArrow(_pieces, "core long, fulls long, " + _PIECE), "pieces")
+    for width in (*WIDTHS, 0):
+        few = pieces.where(F.col("fulls") <= SORTED_AT_ONCE).repartition("core").sortWithinPartitions("core")
+        spans = spans.unionByName(few.mapInArrow(_sorted_spans, "key long, begin int, end int"))
+        many = pieces.where(F.col("fulls") > SORTED_AT_ONCE)
+        if not width or many.isEmpty():
+            return spans
+        parts = store.save(many.mapInArrow(lambda b, w=width: _split(b, w), "core long, whole long, " + _PIECE), "parts")
+        found, different = _compared(parts, max(1, parts.count()), store)
+        spans, pieces = spans.unionByName(found), store.save(different, "pieces")
+    return spans
 
 
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:

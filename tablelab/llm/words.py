@@ -67,12 +67,38 @@ class ByteBatch:
         """The text that holds each byte position."""
         return np.searchsorted(self.bounds, position, side="right") - 1
 
-    def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of the bytes in each span."""
+    def _sums(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Running sums of the keyed bytes, and the powers of the base and of its inverse."""
         up, down = _POWERS.upto(len(self.data))
         if self._prefix is None:
             self._prefix = np.concatenate(([np.uint64(0)], np.cumsum(_BYTE_KEY[self.data] * up[: len(self.data)], dtype=np.uint64)))
-        return mix((self._prefix[end] - self._prefix[start]) * down[start])
+        return self._prefix, up, down
+
+    def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of the bytes in each span."""
+        prefix, _, down = self._sums()
+        return mix((prefix[end] - prefix[start]) * down[start])
+
+    def gram_hashes(self, size: int) -> np.ndarray:
+        """The hash of the ``size`` bytes at every position that has so many."""
+        prefix, _, down = self._sums()
+        n = max(0, len(self.data) - size + 1)
+        return mix((prefix[size : size + n] - prefix[:n]) * down[:n])
+
+    def agreement(self, a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
+        """How many bytes, up to ``most``, the suffixes at ``a`` and at ``b`` have in common, by a
+        binary search over hashes of their prefixes."""
+        prefix, up, _ = self._sums()
+        a, b = np.minimum(a, b), np.maximum(a, b)
+        at_a, at_b, shift = prefix[a], prefix[b], up[b - a]
+        same = np.where((prefix[a + most] - at_a) * shift == prefix[b + most] - at_b, most, 0)
+        left = np.flatnonzero(same < most)
+        a, b, at_a, at_b, shift, found = a[left], b[left], at_a[left], at_b[left], shift[left], np.zeros(len(left), np.int64)
+        for step in (1 << k for k in reversed(range(most.bit_length()))):
+            longer = np.minimum(found + step, most - 1)
+            found = np.where((prefix[a + longer] - at_a) * shift == prefix[b + longer] - at_b, longer, found)
+        same[left] = found
+        return same
 
 
 class TextBatch(ByteBatch):

@@ -59,7 +59,7 @@ def test_suffixes_are_sorted_within_groups():
 
 def test_equal_hashes_of_different_bytes_are_noticed(monkeypatch):
     batch = ByteBatch([b"a" * 250 + b"b" * 250 + b"a" * 250])
-    monkeypatch.setattr(batch, "hashes", lambda start, end: (end - start).astype(np.uint64))
+    monkeypatch.setattr(batch, "agreement", lambda a, b, most: np.full(len(a), most))
     assert repeated_suffixes(batch, np.array([0, 250, 500]), np.zeros(3, int)).tolist() == [0, 500]
 
 
