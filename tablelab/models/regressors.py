@@ -61,7 +61,7 @@ def tree_estimator(kind: str, params: dict):
         return DecisionTreeRegressor(maxDepth=tree_depth(p.get("max_depth")), **common)
     if kind == "random_forest":
         return RandomForestRegressor(numTrees=int(p.get("n_estimators", 100)), maxDepth=tree_depth(p.get("max_depth")),
-                                     featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True, **common)
+                                     featureSubsetStrategy=p.get("max_features", "all"), subsamplingRate=1.0, bootstrap=True, **common)
     if kind in ("gradient_boosting", "boosted_deep", "boosted_leaf_limited", "boosted_subsampled"):
         return GBTRegressor(maxIter=int(p.get("n_estimators", 100)), stepSize=float(p.get("learning_rate", 0.1)) / 2,
                             maxDepth=tree_depth(p.get("max_depth", 3)), subsamplingRate=float(p.get("subsample", 1.0)),
