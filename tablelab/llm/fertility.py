@@ -26,9 +26,16 @@ REPEAT_WINDOW = 3
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
+# A short text has fewer chances to vary. Prose keeps to this share of the entropy that as many
+# different tokens would have, and its characters per token scatter by this much over the square
+# root of the number of tokens.
+ENTROPY_SHARE = 0.8
+SCATTER = 2.5
+
+
 @dataclass(frozen=True)
 class Band:
-    """Accepted range of each measure for one language."""
+    """Accepted range of each measure for one language, as long texts have it."""
 
     chars_per_token: tuple[float, float]
     max_byte_share: float
@@ -128,7 +135,8 @@ def _in_band(lang: Column, q: Column, bands: Mapping[str, Band]) -> Column:
 
     def ok(band: Band) -> Column:
         low, high = band.chars_per_token
-        return per_token.between(low, high) & (byte_share <= band.max_byte_share) & (q["token_entropy"] >= band.min_entropy)
+        varied = q["token_entropy"] >= F.least(F.lit(band.min_entropy), ENTROPY_SHARE * F.log2(q["n_tokens"]))
+        return per_token.between(low - SCATTER / F.sqrt(q["n_tokens"]), F.lit(high)) & (byte_share <= band.max_byte_share) & varied
 
     verdict = F.when(F.lit(False), F.lit(False))
     for name, band in bands.items():
@@ -137,10 +145,10 @@ def _in_band(lang: Column, q: Column, bands: Mapping[str, Band]) -> Column:
     return F.coalesce(verdict.otherwise(ok(bands[""])), F.lit(False))
 
 
-def quality_rules(docs: DataFrame, rank_file: str | None = None, bands: Mapping[str, Band] = BANDS) -> DataFrame:
+def quality_rules(docs: DataFrame, rank_file: str | None = None, bands: Mapping[str, Band] = BANDS, column: str = "quality") -> DataFrame:
     """Measure every whole text and decide which documents to keep.
 
-    Adds to ``docs`` (needs ``text`` and ``lang``) one struct column ``quality`` with the
+    Adds to ``docs`` (needs ``text`` and ``lang``) one struct ``column`` with the
     measures, ``base_failed`` (fewer than 50 words, or more than half of the words inside a
     repeated three-word window) and ``kept`` (not failed and inside the bands of its
     language). ``rank_file`` is a byte-level vocabulary, by default
@@ -148,7 +156,7 @@ def quality_rules(docs: DataFrame, rank_file: str | None = None, bands: Mapping[
 
     Null and empty texts have zero measures and are not kept; an unknown or null language uses
     the widest bands; repeated rows are judged each on its own; other columns stay as they are,
-    but an input column named ``quality`` is replaced.
+    but an input column named ``column`` is replaced.
     """
     file = rank_file or tokenizer_file("byte_bpe_multi_50k.tiktoken")
 
@@ -160,10 +168,10 @@ def quality_rules(docs: DataFrame, rank_file: str | None = None, bands: Mapping[
             parts += [measure(values[part], file) for part in chunks(values)]
         return pa.StructArray.from_arrays([pa.array(np.concatenate([p[name] for p in parts])) for name in parts[0]], names=list(parts[0]))
 
-    q = F.col("quality")
+    q = F.col(column)
     failed = (q["n_words"] < MIN_WORDS) | (100 * q["n_repeat_words"] > MAX_REPEAT_PERCENT * q["n_words"])
     return (
-        docs.withColumn("quality", measured.asNondeterministic()(F.col("text")))
-        .withColumn("quality", q.withField("base_failed", failed))
-        .withColumn("quality", q.withField("kept", ~q["base_failed"] & _in_band(F.col("lang"), q, bands)))
+        docs.withColumn(column, measured.asNondeterministic()(F.col("text")))
+        .withColumn(column, q.withField("base_failed", failed))
+        .withColumn(column, q.withField("kept", ~q["base_failed"] & _in_band(F.col("lang"), q, bands)))
     )

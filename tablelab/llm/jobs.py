@@ -26,7 +26,9 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokeniser_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of every document and whether it is kept."""
-    return quality_rules(_documents(spark, folder)).select("doc_id", "quality.*")
+    rated = quality_rules(_documents(spark, folder)).select("doc_id", "quality.*")
+    extra = ["n_tokens", "n_byte_tokens", "token_entropy"]
+    return rated.select(*[c for c in rated.columns if c not in extra], *extra)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

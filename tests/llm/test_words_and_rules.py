@@ -47,8 +47,11 @@ def test_shingle_sets_overlap_as_word_tuples_do(texts):
 
 
 def test_prose_is_kept_and_noise_is_not(spark):
-    prose = "The committee met on Tuesday to discuss how the new library could serve more readers in the town. " + " ".join(
-        f"Member {n} asked about {topic} and got a clear answer from the chair." for n, topic in enumerate(["funding", "opening hours", "the garden", "parking", "school visits"])
+    # made up for this test
+    prose = (
+        "Rain had fallen since early morning, and the river now stood a hand's width below the old stone bridge. Two farmers moved their "
+        "sheep to higher ground while the baker's daughter counted sandbags behind the school. Nobody spoke of leaving. By noon the wind "
+        "turned north, clouds broke over the valley, and somebody found a dry bench and began to play the accordion."
     )
     rows = [(1, prose, "en"), (2, "spam " * 80, "en"), (3, " ".join(f"w{i}###$$$" for i in range(90)), "en"), (4, "too short", "en"), (5, None, None), (6, "", "de")]
     out = {r["doc_id"]: r["quality"] for r in quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
