@@ -18,8 +18,8 @@ from tablelab.session import scratch_path, table_path
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules of their language."""
-    return quality_rules(docs).where("quality.kept").select(docs.columns)
+    """Documents that pass the quality rules of their language; null and empty texts don't."""
+    return quality_rules(docs, column="_rules").where("_rules.kept").select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
