@@ -120,11 +120,12 @@ def linear_threads(conversations: DataFrame) -> DataFrame:
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format all conversations and read them back: turns, digest of all turns, and size and
-    digest of the text that is trained on."""
-    texts = format_paths(linear_threads(conversations)).select("*", read_turns(F.col("conversation")).alias("turns"), read_trained_text(F.col("conversation"), F.col("loss_spans")).alias("trained"))
+    digest of the text that is trained on. Turns with a null ``conv_id`` belong to one conversation."""
+    numbered = conversations.withColumn("conv_id", F.struct(F.coalesce("conv_id", F.lit(0)).alias("id"), F.col("conv_id").isNull().alias("absent")))
+    texts = format_paths(linear_threads(numbered)).select("*", read_turns(F.col("conversation")).alias("turns"), read_trained_text(F.col("conversation"), F.col("loss_spans")).alias("trained"))
     told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return texts.select(
-        F.col("tree_id").alias("conv_id"),
+        F.when(~F.col("tree_id.absent"), F.col("tree_id.id")).alias("conv_id"),
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(told, 256).alias("turns_sha256"),
         F.length("trained").cast("long").alias("loss_chars"),

@@ -256,6 +256,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` without the near copies: of each group the document with the smallest id stays."""
-    kept = near_duplicates(docs, shingle_words, similarity).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """``docs`` without the near copies: of each group the document with the smallest id stays.
+    Documents with a null id stay, whatever their text."""
+    copies = near_duplicates(docs.where("doc_id IS NOT NULL"), shingle_words, similarity).where("NOT kept").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti")

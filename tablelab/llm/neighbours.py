@@ -72,11 +72,13 @@ class NeighbourModel:
     def score(self, texts: list[str | None]) -> np.ndarray:
         if not len(self.labels):
             return np.full(len(texts), 0.5)
-        similar = self.embed(shape_counts(texts)) @ self.vectors.T
+        embedded = self.embed(shape_counts(texts))
+        similar = embedded @ self.vectors.T
         k = min(NEIGHBOURS, len(self.labels))
         near = np.argpartition(-similar, k - 1, axis=1)[:, :k]
         weight = np.maximum(np.take_along_axis(similar, near, 1), 0) + 1e-6
-        return np.clip((weight * self.labels[near]).sum(1) / weight.sum(1), 0, 1).astype(np.float64)
+        vote = (weight * self.labels[near]).sum(1) / weight.sum(1)
+        return np.clip(np.where(embedded.any(axis=1), vote, self.labels.mean()), 0, 1).astype(np.float64)
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -131,8 +133,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHO
 
     ``labels`` (doc_id, quality 0/1 or null) is learned from except for the held-out third of
     ids. Returns doc_id, held_out, score (0 to 1) and predicted (1 from ``threshold`` on). Null
-    and empty texts are as near to all labelled ones and get an average vote; repeated rows
-    score alike.
+    and empty texts, and texts without any known term, get the mean label; repeated rows score
+    alike.
     """
     model = docs.sparkSession.sparkContext.broadcast(train(docs, labels))  # at most ``MAX_LABELLED`` vectors
     return score_documents(docs, lambda texts: model.value.score(texts), threshold)

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelab.llm.labelled import sample, score_documents, texts_of, training_labels
+from tablelab.llm.labelled import held_out, sample, score_documents, texts_of, training_labels
 from tablelab.llm.words import TextBatch, chunks, mix
 
 THRESHOLD = 0.7
@@ -113,12 +113,13 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, ste
 
 
 def train(docs: DataFrame, labels: DataFrame, max_toxic: int = MAX_TOXIC, max_unlabelled: int = MAX_UNLABELLED) -> ToxicityModel:
-    """Fit on at most ``max_toxic`` confirmed toxic documents and ``max_unlabelled`` others whose
-    labels are not looked at; the class prior is the share of toxic documents among all
-    training labels."""
+    """Fit on at most ``max_toxic`` confirmed toxic documents and ``max_unlabelled`` of all documents
+    that may be learned from, labelled or not; the class prior is the share of toxic documents
+    among the training labels."""
     known = training_labels(labels, "toxic")
     prior = known.agg(F.avg("label")).first()[0] or 0.0
-    rows = sample(known.where("label = 1"), max_toxic).unionByName(sample(known, max_unlabelled).withColumn("label", F.lit(0)))
+    any_text = docs.where(~held_out(F.col("doc_id"))).select("doc_id", F.lit(0).alias("label"))
+    rows = sample(known.where("label = 1"), max_toxic).unionByName(sample(any_text, max_unlabelled))
 
     def featured(batches):
         import pyarrow as pa

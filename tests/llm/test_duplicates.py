@@ -56,9 +56,9 @@ def test_groups_match_brute_force(spark, monkeypatch, block_shingles):
 
 
 def test_other_columns_stay_and_empty_tables_work(spark):
-    rows = [(2, "a b c d e f", "x"), (1, "a b c d e f", "y"), (3, None, None)]
+    rows = [(2, "a b c d e f", "x"), (1, "a b c d e f", "y"), (3, None, None), (None, "a b c d e f", "z"), (None, None, "n")]
     kept = drop_near_duplicates(spark.createDataFrame(rows, DOCS + ", digest string")).collect()
-    assert sorted((r["doc_id"], r["digest"]) for r in kept) == [(1, "y"), (3, None)]
+    assert {(r["doc_id"], r["digest"]) for r in kept} == {(1, "y"), (3, None), (None, "z"), (None, "n")}
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
