@@ -2,28 +2,20 @@
 
 Pearson is one aggregation for every pair. Spearman and Kendall first fold the rows of each
 pair into weighted cells (a, b, count), so a value repeated on a third of the rows is one cell;
-ranks come from distributed running sums over the distinct values, and Kendall's pair counts
-are split into parts Spark computes in parallel (see ``kendall_tau_b``).
+ranks and Kendall's pair counts come from distributed running sums over the distinct values.
 """
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelab.functions.columns import qcol
 from tablelab.operators.stats import with_running_sum
-
-
-# Functions of this module run inside grouped pandas tasks; ship them by value so executors do
-# not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tablelab.session import ensure_checkpoint_dir
 
 
 def _pairs(columns: Sequence[str]) -> list[tuple[str, str]]:
@@ -60,10 +52,11 @@ def corr_pearson(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _symmetric(df.sparkSession, [(a, b, *res[(a, b)]) for a, b in _pairs(columns)], {c: res[(c, c)] for c in columns})
 
 
-def pair_cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows folded into weighted cells per unordered pair: (pair, a, b, w), both non-null."""
+def pair_cells(df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[str, str]] | None = None) -> DataFrame:
+    """Rows folded into weighted cells per pair, by default every unordered one and each column
+    with itself: (pair, a, b, w), both non-null."""
     items = []
-    for a, b in _pairs(columns) + [(c, c) for c in columns]:
+    for a, b in pairs or _pairs(columns) + [(c, c) for c in columns]:
         x, y = qcol(a).cast("double"), qcol(b).cast("double")
         items.append(F.when(x.isNotNull() & y.isNotNull(), F.struct(F.lit(f"{a}|{b}").alias("pair"), x.alias("a"), y.alias("b"))))
     exploded = df.select(F.explode(F.filter(F.array(*items), lambda s: s.isNotNull())).alias("c")).select("c.*")
@@ -99,105 +92,51 @@ def corr_spearman(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _symmetric(df.sparkSession, [(a, b, *res[(a, b)]) for a, b in _pairs(columns)], {c: res[(c, c)] for c in columns})
 
 
-def concordance(a: np.ndarray, b: np.ndarray, w: np.ndarray) -> float:
-    """Exact sum over pairs of weighted points of w_i w_j sign(a_i - a_j) sign(b_i - b_j).
+def _level_bits(cells: DataFrame) -> DataFrame:
+    """The cells once for every binary digit of the rank of ``b``: (pair, level, prefix, a, zero,
+    one), where ``prefix`` is made of the digits before and the weight stands under the digit."""
+    values = cells.select("pair", "b").distinct()
+    ranked = with_running_sum(values.withColumn("one", F.lit(1)), "b", ["one"], partition_cols=["pair"])
+    placed = cells.join(ranked.select("pair", "b", F.col("one_before").alias("rank"), F.col("one_total").alias("ranks")), ["pair", "b"])
+    digits = F.greatest(F.length(F.bin(F.col("ranks") - 1)), F.lit(1))
+    levels = placed.withColumn("level", F.explode(F.sequence(F.lit(0), digits - 1)))
+    digit = F.expr("shiftright(rank, level) & 1")
+    return levels.groupBy("pair", "level", F.expr("shiftright(rank, level + 1)").alias("prefix"), "a").agg(
+        F.sum(F.when(digit == 0, F.col("w")).otherwise(0.0)).alias("zero"), F.sum(F.when(digit == 1, F.col("w")).otherwise(0.0)).alias("one")
+    )
 
-    Divide and conquer on distinct values of ``a``: pairs inside a run of equal ``a`` count zero,
-    and pairs across the two halves (left ``a`` strictly smaller) count through a sorted search
-    of the left half's ``b`` with cumulative weights. O(m log^2 m), vectorised.
-    """
-    order = np.lexsort((b, a))
-    a, b, w = a[order], b[order], w[order]
-    starts = np.flatnonzero(np.r_[True, a[1:] != a[:-1]])
-    bounds = np.r_[starts, len(a)]
-
-    def rec(lo_block: int, hi_block: int) -> float:
-        if hi_block - lo_block <= 1:
-            return 0.0
-        mid = (lo_block + hi_block) // 2
-        i0, i1, i2 = bounds[lo_block], bounds[mid], bounds[hi_block]
-        lb, lw = b[i0:i1], w[i0:i1]
-        o = np.argsort(lb, kind="stable")
-        lb, lw = lb[o], lw[o]
-        cum = np.r_[0.0, np.cumsum(lw)]
-        rb, rw = b[i1:i2], w[i1:i2]
-        below = cum[np.searchsorted(lb, rb, side="left")]
-        above = cum[-1] - cum[np.searchsorted(lb, rb, side="right")]
-        return float(np.dot(rw, below - above)) + rec(lo_block, mid) + rec(mid, hi_block)
-
-    return rec(0, len(starts))
-
-
-def _bucket(col: Column, cuts: list[float]) -> Column:
-    if not cuts:
-        return F.lit(0)
-    return F.size(F.filter(F.array(*[F.lit(x) for x in cuts]), lambda x: x <= col))
-
-
-def kendall_tau_b(df: DataFrame, columns: Sequence[str], buckets: int = 16) -> DataFrame:
+
+def _tied_pairs(cells: DataFrame, column: str) -> DataFrame:
+    """Rows of each pair of columns, and how many pairs of rows are tied on one of them."""
+    counts = cells.groupBy("pair", column).agg(F.sum("w").alias("c"))
+    return counts.groupBy("pair").agg(F.sum("c").alias("n"), F.sum(F.col("c") * (F.col("c") - 1) / 2).alias(f"tied_{column}"))
+
+
+def kendall_tau_b(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Kendall's tau-b over all pairs of rows, exact, without comparing every pair of rows.
 
-    Per column pair, cells are cut into value ranges on each axis. The concordance S splits into
-    (1) pairs in different ranges on both axes, counted from the small range-by-range grid on
-    the driver; (2) pairs within one range of a, (3) within one range of b, minus (4) those within
-    one grid cell, each counted exactly by a vectorised divide and conquer inside its group
-    (``applyInPandas``). Tie counts come from value frequencies.
+    Two different values of ``b`` first differ at one binary digit of their ranks. So at every
+    digit, among cells that agree on the digits before, running sums over ``a`` count the rows
+    with a smaller ``a`` and a smaller or larger ``b``. Each row takes part once per digit, and the
+    running sums are cut into value ranges, so no task holds a whole column. The column with fewer
+    values serves as ``b``.
     """
-    spark = df.sparkSession
-    cells = pair_cells(df, columns).cache()
-    probs = [i / buckets for i in range(1, buckets)]
-    cut_rows = cells.groupBy("pair").agg(
-        F.percentile_approx("a", probs, 10_000).alias("ca"), F.percentile_approx("b", probs, 10_000).alias("cb")
-    ).collect()
-    cuts = {r["pair"]: (sorted(set(r["ca"] or [])), sorted(set(r["cb"] or []))) for r in cut_rows}
-    ba = F.lit(0)
-    bb = F.lit(0)
-    for pair, (ca, cb) in cuts.items():
-        ba = F.when(F.col("pair") == pair, _bucket(F.col("a"), ca)).otherwise(ba)
-        bb = F.when(F.col("pair") == pair, _bucket(F.col("b"), cb)).otherwise(bb)
-    tagged = cells.withColumn("ka", ba).withColumn("kb", bb)
-
-    def group_s(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        s = concordance(pdf["a"].to_numpy(), pdf["b"].to_numpy(), pdf["w"].to_numpy())
-        return pd.DataFrame({"pair": [key[0]], "s": [s]})
-
-    schema = "pair string, s double"
-    part_a = tagged.groupBy("pair", "ka").applyInPandas(group_s, schema)
-    part_b = tagged.groupBy("pair", "kb").applyInPandas(group_s, schema)
-    part_cell = tagged.groupBy("pair", "ka", "kb").applyInPandas(group_s, schema).withColumn("s", -F.col("s"))
-    within = part_a.unionByName(part_b).unionByName(part_cell).groupBy("pair").agg(F.sum("s").alias("s"))
-    s_within = {r["pair"]: r["s"] for r in within.collect()}
-    grid = tagged.groupBy("pair", "ka", "kb").agg(F.sum("w").alias("w")).collect()
-    ties_a = cells.groupBy("pair", "a").agg(F.sum("w").alias("c")).groupBy("pair").agg(
-        F.sum(F.col("c") * (F.col("c") - 1) / 2).alias("t"), F.sum("c").alias("n")).collect()
-    ties_b = {r["pair"]: r["t"] for r in cells.groupBy("pair", "b").agg(F.sum("w").alias("c")).groupBy("pair").agg(
-        F.sum(F.col("c") * (F.col("c") - 1) / 2).alias("t")).collect()}
-    cells.unpersist()
-    res = {}
-    for r in ties_a:
-        pair, n, ta = r["pair"], r["n"], r["t"]
-        tb = ties_b[pair]
-        g = [(x["ka"], x["kb"], x["w"]) for x in grid if x["pair"] == pair]
-        ka_n = max(x[0] for x in g) + 1
-        kb_n = max(x[1] for x in g) + 1
-        m = np.zeros((ka_n, kb_n))
-        for i, j, w in g:
-            m[i, j] = w
-        # Pairs in different a-ranges and different b-ranges: sign known from the ranges.
-        cum = np.zeros((ka_n + 1, kb_n + 1))
-        cum[1:, 1:] = m.cumsum(0).cumsum(1)
-        cross = 0.0
-        for i in range(ka_n):
-            for j in range(kb_n):
-                if m[i, j] == 0:
-                    continue
-                below_left = cum[i, j]
-                above_left = cum[i, kb_n] - cum[i, j + 1]
-                cross += m[i, j] * (below_left - above_left)
-        s = cross + s_within.get(pair, 0.0)
-        n0 = n * (n - 1) / 2
-        denom = np.sqrt((n0 - ta) * (n0 - tb))
-        res[tuple(pair.split("|"))] = (int(n), float(s / denom) if n >= 2 and denom > 0 else None)
-    for a, b in _pairs(columns) + [(c, c) for c in columns]:
-        res.setdefault((a, b), (0, None))
-    return _symmetric(spark, [(a, b, *res[(a, b)]) for a, b in _pairs(columns)], {c: res[(c, c)] for c in columns})
+    ensure_checkpoint_dir(df.sparkSession)
+    distinct = df.agg(*[F.approx_count_distinct(qcol(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+    values = dict(zip(columns, distinct))
+    pairs = _pairs(columns)
+    turned = [(a, b) if values[a] >= values[b] else (b, a) for a, b in pairs]
+    cells = pair_cells(df, columns, [*turned, *((c, c) for c in columns)]).checkpoint()
+    bits = _level_bits(cells.where(~F.col("pair").isin([f"{c}|{c}" for c in columns]))).checkpoint()
+    running = with_running_sum(bits, "a", ["zero", "one"], partition_cols=["pair", "level", "prefix"])
+    balance = running.groupBy("pair").agg(F.sum(F.col("zero_before") * F.col("one") - F.col("one_before") * F.col("zero")).alias("s"))
+    rows = _tied_pairs(cells, "a").join(_tied_pairs(cells, "b").drop("n"), "pair").join(balance, "pair", "left").collect()
+    found = {}
+    for r in rows:
+        a, b = r["pair"].split("|")
+        total = r["n"] * (r["n"] - 1) / 2
+        spread = ((total - r["tied_a"]) * (total - r["tied_b"])) ** 0.5
+        balance_of = total - r["tied_a"] if a == b else r["s"] or 0.0
+        found[frozenset((a, b))] = (int(r["n"]), float(balance_of / spread) if spread > 0 else None)
+    result = {(a, b): found.get(frozenset((a, b)), (0, None)) for a, b in [*pairs, *((c, c) for c in columns)]}
+    return _symmetric(df.sparkSession, [(a, b, *result[(a, b)]) for a, b in pairs], {c: result[(c, c)] for c in columns})

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from operator import add, and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,6 +52,8 @@ def widened_bounds(lo: float, hi: float) -> tuple[float, float]:
 # Most rows one range of a distributed sort should hold, and the finest cut into ranges.
 ROWS_PER_RANGE = 1_000_000
 MAX_RANGES = 4096
+# Up to so many cuts, comparing with each of them is faster than a search.
+PLAIN_CUTS = 64
 
 
 def _range_of(df: DataFrame, order_col: str) -> Column:
@@ -61,12 +63,20 @@ def _range_of(df: DataFrame, order_col: str) -> Column:
     they would exceed ``ROWS_PER_RANGE`` rows each.
     """
     value = qcol(order_col).cast("double")
-    probs = [i / MAX_RANGES for i in range(1, MAX_RANGES)]
-    found = df.agg(F.count(value).alias("n"), F.percentile_approx(value, probs, 10 * MAX_RANGES).alias("q")).first()
-    wanted = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), found["n"] // ROWS_PER_RANGE)
-    step = max(1, MAX_RANGES // wanted)
-    cuts = [float("-inf"), *sorted(set((found["q"] or [])[step - 1 :: step]))]
+
+    def cut_into(ranges: int) -> tuple[int, list[float]]:
+        probs = [i / ranges for i in range(1, ranges)] or [0.5]
+        found = df.agg(F.count(value).alias("n"), F.percentile_approx(value, probs, 20 * ranges).alias("q")).first()
+        return found["n"], sorted(set(found["q"] or []))
+
+    ranges = min(MAX_RANGES, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    rows, cuts = cut_into(ranges)
+    if rows // ROWS_PER_RANGE > ranges:
+        _, cuts = cut_into(min(MAX_RANGES, rows // ROWS_PER_RANGE))
+    if len(cuts) <= PLAIN_CUTS:
+        return F.coalesce(reduce(add, [(value >= c).cast("int") for c in cuts], F.lit(1)), F.lit(0))
     # Two short searches, first among every width-th cut and then within one block of cuts.
+    cuts = [float("-inf"), *cuts]
     width = math.isqrt(len(cuts) - 1) + 1
     blocks = [cuts[i : i + width] for i in range(0, len(cuts), width)]
 

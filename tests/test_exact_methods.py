@@ -55,17 +55,8 @@ def skewed_pairs(spark):
     return spark.createDataFrame(rows, "x double, y double, z double")
 
 
-def test_concordance_matches_pairwise_count():
-    rng = np.random.default_rng(1)
-    a = rng.integers(0, 5, 60).astype(float)
-    b = rng.integers(0, 7, 60).astype(float)
-    w = np.ones(60)
-    brute = sum(np.sign(a[i] - a[j]) * np.sign(b[i] - b[j]) for i in range(60) for j in range(i + 1, 60))
-    assert C.concordance(a, b, w) == pytest.approx(brute)
-
-
 def test_kendall_matches_brute_force(skewed_pairs):
-    got = {(r["col_a"], r["col_b"]): r["r"] for r in C.kendall_tau_b(skewed_pairs, ["x", "y", "z"], buckets=4).collect()}
+    got = {(r["col_a"], r["col_b"]): r["r"] for r in C.kendall_tau_b(skewed_pairs, ["x", "y", "z"]).collect()}
     pdf = skewed_pairs.toPandas()
     for a, b in [("x", "y"), ("x", "z"), ("y", "z")]:
         d = pdf[[a, b]].dropna()
@@ -229,3 +220,12 @@ def test_price_elasticity_matches_numpy(spark, data_root):
         coef = np.linalg.lstsq(z, grp["price"].to_numpy(), rcond=None)[0]
         assert got[t]["listings"] == len(grp)
         assert [got[t]["intercept"], got[t]["per_gb_ram"], got[t]["per_inch"]] == pytest.approx(list(coef), rel=1e-6, abs=1e-6)
+
+
+def test_kendall_of_constant_opposite_and_missing_columns(spark):
+    rows = [(float(i), float(-i), 3.0, None if i else 1.0) for i in range(40)]
+    found = C.kendall_tau_b(spark.createDataFrame(rows, "up double, down double, same double, one double"), ["up", "down", "same", "one"])
+    got = {(r["col_a"], r["col_b"]): (r["n"], r["r"]) for r in found.collect()}
+    assert got["up", "down"] == got["down", "up"] == (40, -1.0) and got["up", "up"] == (40, 1.0)
+    assert got["up", "same"] == (40, None) and got["one", "up"] == (1, None) and got["one", "one"] == (1, None)
+    assert len(got) == 16
