@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import functions as F
+
 from tablelab.plans.apply import apply_feature_plan, apply_preprocessing_plan
 from tablelab.plans.validate import plan_error, validate_plans
+from tablelab.queries.plans import planned_runs
 
 
 def test_plan_checks_in_order():
@@ -63,3 +66,25 @@ def test_outliers_are_clipped_by_default_and_removed_from_training_on_request(sp
     assert train.count() == test.count() == 41 and train.agg({"inches": "max"}).first()[0] < 1000
     train, test, _ = apply_preprocessing_plan(df, df, {"outlier_handling": {"method": "remove", "threshold": 3}})
     assert (train.count(), test.count()) == (40, 41)
+
+
+def test_bins_come_from_the_rows_they_are_fitted_on(spark):
+    df = spark.createDataFrame([(i, float(i), i >= 50) for i in range(100)], "listing_id long, inches double, later boolean")
+    plan = {"binning": [{"column": "inches", "n_bins": 2, "strategy": "uniform"}]}
+    labels = {r["inches_binned"] for r in apply_feature_plan(df, plan, F.col("later") == F.lit(False))[0].where("inches < 50").collect()}
+    assert labels == {"0.00-24.50", "24.50-49.00"}
+
+
+def test_identifiers_are_no_features_and_many_levels_become_a_frequency(spark):
+    rows = [(i, i % 7, f"cpu {i % 30}", "b" if i % 2 else "a", 10.0 * i) for i in range(60)]
+    schema = "listing_id long, seller_id long, cpu string, touch string, price double"
+    new = spark.createDataFrame([(100, 1, "cpu 3", "a", 1.0), (101, 1, "unknown", "b", 1.0)], schema)
+    _, test, used = apply_preprocessing_plan(spark.createDataFrame(rows, schema), new, {"outlier_handling": {"method": "none"}})
+    assert used == ["touch_a", "touch_b", "cpu_frequency"]
+    assert {r["listing_id"]: r["cpu_frequency"] for r in test.collect()} == {100: 2 / 60, 101: 0.0}
+
+
+def test_every_valid_plan_takes_part_in_a_run(spark):
+    bodies = [(1, "features", "{}"), (2, "features", "{}"), (3, "preprocessing", "{}"), (4, "preprocessing", "{"), (5, "preprocessing", "{}"), (6, "preprocessing", "{}")]
+    runs = planned_runs(spark.createDataFrame(bodies, "plan_id long, kind string, body string"))
+    assert len(runs) == 3 and {r[0][0] for r in runs} == {1, 2} and {r[1][0] for r in runs} == {3, 5, 6} and {r[2][0] for r in runs} == {None}
