@@ -28,8 +28,8 @@ RESULTS = 20
 LEVELS = np.array([1, 2, 3, 4, 6, 9, 16])
 BITS_PER_ENTRY = 12
 HASHES = 3
-BLOCK_DOCUMENTS = 1024
-BLOCK_BYTES = 1 << 22
+BLOCK_DOCUMENTS = 512
+BLOCK_BYTES = 1 << 20
 # Items are searched in groups of about this many terms, so that what every task holds is bounded.
 TERMS_AT_ONCE = 200_000
 # Terms are runs of ASCII letters, ASCII digits and all characters beyond ASCII.
