@@ -5,11 +5,13 @@ an entry of its own). Documents of similar size form blocks, and a block stores
 bit: one bitmap over its documents for every bit position. For a query term, the bitmaps of its
 positions are combined, which tells for all documents of the block at once which may hold it.
 Filters err on one side only, so weighted sums of these bitmaps are upper bounds of the scores. A
-document is scored from its text unless its bound shows that it can't be among the best.
+document is scored from its text, kept compressed beside the bitmaps, unless its bound shows that it
+can't be among the best.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from tablelab.llm.groups import slices
 from tablelab.llm.running import running_start
 from tablelab.llm.scratch import Scratch
-from tablelab.llm.words import TextBatch, mix
+from tablelab.llm.words import TextBatch, mix, utf8
 
 RESULTS = 20
 # Occurrence counts that have an entry of their own in a filter.
@@ -35,7 +37,7 @@ TERMS_AT_ONCE = 200_000
 # Terms are runs of ASCII letters, ASCII digits and all characters beyond ASCII.
 BETWEEN_TERMS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
-_INDEX = "doc_ids array<long>, sizes array<long>, texts array<string>, width int, slices binary, held array<int>, held_by array<int>"
+_INDEX = "doc_ids array<long>, sizes array<long>, texts array<binary>, width int, slices binary, held array<int>, held_by array<int>"
 
 
 @dataclass(frozen=True)
@@ -117,8 +119,8 @@ def _indexed(batches: Iterator[pa.RecordBatch], terms: np.ndarray) -> Iterator[p
                 bits[_positions(term[often], level, width), doc[often]] = True
             place = np.minimum(np.searchsorted(terms, term), len(terms) - 1)
             held, held_by = np.unique(place[terms[place] == term], return_counts=True)
-            row = [[ids[i] for i in chosen]], [sizes.tolist()], [[texts[i] for i in chosen]], [width], [np.packbits(bits, axis=1).tobytes()], [held.tolist()], [held_by.tolist()]
-            kinds = pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.string()), pa.int32(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int32())
+            row = [[ids[i] for i in chosen]], [sizes.tolist()], [[zlib.compress(utf8(texts[i]), 1) for i in chosen]], [width], [np.packbits(bits, axis=1).tobytes()], [held.tolist()], [held_by.tolist()]
+            kinds = pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.binary()), pa.int32(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int32())
             yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(row, kinds)], names=["doc_ids", "sizes", "texts", "width", "slices", "held", "held_by"])
 
 
@@ -160,7 +162,7 @@ def _scored(batches: Iterator[pa.RecordBatch], ranking: Ranking, least: np.ndarr
             if not len(chosen):
                 continue
             ids, texts = batch["doc_ids"][row].values, batch["texts"][row].values
-            _, doc, term, count = _counted([texts[i].as_py() for i in chosen.tolist()])
+            _, doc, term, count = _counted([zlib.decompress(texts[i].as_py()).decode("utf-8", "surrogatepass") for i in chosen.tolist()])
             place = np.minimum(np.searchsorted(terms, term), len(terms) - 1)
             hit = terms[place] == term
             counts = np.zeros((len(terms), len(chosen)), np.int64)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -70,7 +71,7 @@ def test_bounds_hold_and_are_close():
     ranking = search.Ranking(items, rng.integers(100, 9000, len(items.terms)), 1000, 125_000)
     close = []
     for block in search._indexed(iter([pa.RecordBatch.from_pydict({"doc_id": list(range(1000)), "text": texts})]), items.terms):
-        sizes, own = np.array(block["sizes"][0].as_py()), block["texts"][0].as_py()
+        sizes, own = np.array(block["sizes"][0].as_py()), [zlib.decompress(t).decode() for t in block["texts"][0].as_py()]
         counts = np.array([[Counter(terms(t))[w] for t in own] for w in sorted({w for t in (texts[3], "v1 v1 v77 v4000") for w in terms(t)}, key=lambda w: int(np.searchsorted(items.terms, search.Items.of([0], [w]).terms[0])))])
         for bound, exact in zip(search._bounds(ranking, sizes, block["width"][0].as_py(), block["slices"][0].as_py()), ranking.scores(ranking.share(counts, sizes))):
             assert (bound >= exact).all()
