@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablelab.plans.apply import apply_feature_plan, apply_preprocessing_plan
 from tablelab.plans.validate import plan_error, validate_plans
+from tablelab.queries import plans as plan_jobs
 from tablelab.queries.plans import planned_runs
 
 
@@ -88,3 +89,13 @@ def test_every_valid_plan_takes_part_in_a_run(spark):
     bodies = [(1, "features", "{}"), (2, "features", "{}"), (3, "preprocessing", "{}"), (4, "preprocessing", "{"), (5, "preprocessing", "{}"), (6, "preprocessing", "{}")]
     runs = planned_runs(spark.createDataFrame(bodies, "plan_id long, kind string, body string"))
     assert len(runs) == 3 and {r[0][0] for r in runs} == {1, 2} and {r[1][0] for r in runs} == {3, 5, 6} and {r[2][0] for r in runs} == {None}
+
+
+def test_report_has_a_profile_and_the_best_model(spark, data_root, monkeypatch):
+    one_run = ((None, {}), (None, {}), (None, {"model_types": ["linear", "ridge"], "hyperparameter_ranges": {"ridge": {"alpha": [1, 10]}}}))
+    monkeypatch.setattr(plan_jobs, "planned_runs", lambda plans: [one_run])
+    report = json.loads(plan_jobs.run_report(spark, f"{data_root}/sf0.001").first()["report"])
+    assert report["profile"]["columns"]["seller_id"]["role"] == "id" and report["profile"]["numbers"]["price"]["count"] > 0
+    assert report["runs"][0]["settings"]["ridge"]["alpha"] in (1, 10) and "seller_id" not in report["runs"][0]["features_used"]
+    scores = {s["model"]: s["value"] for s in report["runs"][0]["test_scores"] if s["metric"] == "rmse"}
+    assert report["best"]["model"] == min(scores, key=scores.get) and report["best"]["test_rmse"] == min(scores.values())
