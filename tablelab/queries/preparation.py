@@ -4,21 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tablelab.functions.specs import (
     cpu_class,
     gpu_class,
     lenient,
     panel_flags as panel_flag_columns,
+    lenient_specs,
     ram_gb_strict,
     spec_numbers,
 )
 from tablelab.operators import cleaning as C
 from tablelab.operators import encoding as E
 from tablelab.operators import features as FE
+from tablelab.operators.formulas import add_formulas
+from tablelab.operators.profile import column_roles
 from tablelab.operators.split import stratified_split as _stratified_split
 from tablelab.operators.split import train_test_split as _train_test_split
-from tablelab.queries.sql_common import CLEAN_LISTINGS_CTE
+from tablelab.queries.sql_common import CLEAN_LISTINGS_CTE, PARSED_SPECS_CTE
 from tablelab.session import artifacts_dir
 from tablelab.sources.tables import read_clean_listings
 
@@ -396,9 +400,12 @@ FROM c
 
 
 def encode_auto(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every categorical listing column encoded by its level count."""
-    df = _clean(spark, sf_dir)
-    cats = ["company", "typename", "touch", "storage_type", "opsys", "status"]
+    """Every listing column with the role of a category encoded by its level count. Brands count as
+    equal whatever their case and surrounding blanks."""
+    df = _clean(spark, sf_dir).withColumn("company", F.lower(F.trim("company")))
+    texts = df.select(*[f.name for f in df.schema.fields if isinstance(f.dataType, StringType)])
+    roles = column_roles(texts).where("role IN ('binary', 'categorical')").collect()
+    cats = [r["column"] for r in roles]
     return E.encode_auto(df.select("listing_id", *cats), cats)
 
 
@@ -502,3 +509,35 @@ SELECT listing_id,
       ELSE printf('%.2f-%.2f', lo + 4 * step, hi) END END AS inches_binned
 FROM clean, e
 """
+
+
+FORMULAS = {
+    "ram_per_kg": "ram_gb / weight_kg",
+    "price_per_area": "price / (inches * inches)",
+    "log_price": "ln(price)",
+    "half_ram": "ram_gb / (2",
+    "margin": "price - cost",
+    "inches": "inches * 2.54",
+}
+
+
+def formula_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Add the features that users wrote as formulas to the clean listings and write the result;
+    per formula its error, or how many listings have a value and the mean value."""
+    listings, errors = add_formulas(lenient_specs(_clean(spark, sf_dir)), FORMULAS)
+    path = f"{artifacts_dir(spark, sf_dir)}/formula_features"
+    listings.write.mode("overwrite").parquet(path)
+    valid = [name for name, error in errors.items() if error is None]
+    measures = [F.struct(F.lit(c).alias("name"), F.count(c).alias("non_null"), F.avg(c).alias("mean")) for c in valid]
+    found = spark.read.parquet(path).agg(F.array(*measures).alias("m")).select(F.inline("m"))
+    return spark.createDataFrame(list(errors.items()), "name string, error string").join(found, "name", "left")
+
+
+FORMULA_FEATURES_SQL = f"""
+WITH {CLEAN_LISTINGS_CTE}, {PARSED_SPECS_CTE},
+v AS (SELECT ram_gb / nullif(weight_kg, 0) AS r, price / nullif(inches * inches, 0) AS a, CASE WHEN price > 0 THEN ln(price) END AS l FROM specs)
+SELECT 'ram_per_kg' AS name, NULL::VARCHAR AS error, count(r) AS non_null, avg(r) AS mean FROM v
+UNION ALL SELECT 'price_per_area', NULL, count(a), avg(a) FROM v
+UNION ALL SELECT 'log_price', NULL, count(l), avg(l) FROM v
+UNION ALL VALUES ('half_ram', 'syntax', NULL, NULL), ('margin', 'unknown_column', NULL, NULL), ('inches', 'name_taken', NULL, NULL)
+"""

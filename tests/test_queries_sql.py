@@ -9,7 +9,7 @@ import pytest
 
 from compare import assert_same_rows, duck
 
-MODULES = ["profiling", "preparation", "reports", "modeling", "pipelines", "changefeed", "correlation", "plans", "auto", "search", "market"]
+MODULES = ["profiling", "preparation", "reports", "modeling", "pipelines", "changefeed", "correlation", "plans", "auto", "search", "market", "labels"]
 
 DUCK_TO_SPARK = {
     "BIGINT": "bigint", "DOUBLE": "double", "VARCHAR": "string", "INTEGER": "int", "DATE": "date",
