@@ -7,13 +7,13 @@ projections joined to per-group statistics, which have one row per group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelab.functions.columns import normal_quantile, qcol
-from tablelab.operators.stats import equal_width_bin, exact_quantiles_by, join_by_keys, with_global_rank
+from tablelab.operators.stats import equal_width_bin, exact_quantiles_by, join_by_keys, with_global_rank, with_running_sum
 
 Z95 = 1.959964
 
@@ -60,6 +60,32 @@ def regression_metrics(df: DataFrame, keys: Sequence[str], actual: str = "actual
     return agg.select(*keys, *metric_columns(n_features))
 
 
+def classification_metrics(df: DataFrame, keys: Sequence[str], actual: str, predicted: str, probabilities: Mapping[str, str]) -> DataFrame:
+    """Row count, accuracy, F1 weighted by actual class size and mean one-against-rest ROC AUC per
+    key, where ``probabilities`` names each class's probability column.
+
+    A class that is never predicted has F1 0. Equal probabilities count half in the AUC, and a class
+    that all rows or none have is left out of its mean. Areas come from distributed running sums
+    over the distinct probabilities.
+    """
+    is_actual, is_predicted = ({c: qcol(name).eqNullSafe(c) for c in probabilities} for name in (actual, predicted))
+    counts = [F.count(F.lit(1)).alias("n"), F.avg(qcol(actual).eqNullSafe(qcol(predicted)).cast("double")).alias("accuracy")]
+    for i, c in enumerate(probabilities):
+        counts += [F.count_if(is_actual[c]).alias(f"_a{i}"), F.count_if(is_predicted[c]).alias(f"_p{i}"),
+                   F.count_if(is_actual[c] & is_predicted[c]).alias(f"_t{i}")]
+    f1 = [F.col(f"_a{i}") * F.coalesce(F.try_divide(2 * F.col(f"_t{i}"), F.col(f"_a{i}") + F.col(f"_p{i}")), F.lit(0.0))
+          for i in range(len(probabilities))]
+    shares = df.groupBy(*keys).agg(*counts).select(*keys, "n", "accuracy", (sum(f1[1:], start=f1[0]) / F.col("n")).alias("f1_weighted"))
+
+    scores = F.array(*[F.struct(F.lit(c).alias("_class"), qcol(p).alias("_score"), is_actual[c].alias("_is")) for c, p in probabilities.items()])
+    values = df.select(*keys, F.inline(scores)).groupBy(*keys, "_class", "_score").agg(
+        F.count_if("_is").alias("_pos"), F.count_if(~F.col("_is")).alias("_neg")).checkpoint()
+    below = with_running_sum(values, "_score", ["_neg"], [*keys, "_class"])
+    won = F.sum(F.col("_pos") * (F.col("_neg_before") + F.col("_neg") / 2))
+    areas = below.groupBy(*keys, "_class").agg(F.try_divide(won, F.sum("_pos") * F.sum("_neg")).alias("_auc"))
+    return join_by_keys(shares, areas.groupBy(*keys).agg(F.avg("_auc").alias("auc")), keys, "left")
+
+
 def evaluate_model(df: DataFrame, keys: Sequence[str], split_col: str = "split", actual: str = "actual", predicted: str = "predicted") -> DataFrame:
     """Train and test RMSE, MAE and R2 side by side per key; null for an absent split."""
     m = regression_metrics(df, [*keys, split_col], actual, predicted)

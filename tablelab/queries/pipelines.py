@@ -7,18 +7,21 @@ from __future__ import annotations
 import json
 import logging
 import time
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelab.models import regressors as R
+from tablelab.models.classifiers import CLASSIFIERS, fit_classifier, probability_column
 from tablelab.models.prepare import LINEAR_SPEC, RUN_SPEC, TREE_SPEC, prepare, split_listings
+from tablelab.operators import evaluation as E
 from tablelab.operators.evaluation import regression_metrics
-from tablelab.operators.stats import with_running_sum
 from tablelab.session import artifacts_dir
 from tablelab.sources.tables import read_clean_listings, read_clean_new_listings
 
@@ -36,8 +39,6 @@ def _leaderboard(scored: DataFrame) -> DataFrame:
 
 
 def _rank_by_test_r2(board: DataFrame) -> DataFrame:
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("test_r2").desc_nulls_last(), F.col("model"))
     # The leaderboard has one row per model, so this window is tiny.
     return board.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -207,32 +208,44 @@ def classify_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _status_predictions(spark, sf_dir).drop("actual")
 
 
+STATUS_PROBABILITIES = {label: probability_column(label) for label in STATUS_LABELS}
+
+
 def classification_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Accuracy, weighted F1 and mean one-vs-rest ROC AUC (ties counted half) of the condition
     classifier on test rows, computed exactly from its predictions."""
-    preds = _status_predictions(spark, sf_dir).cache()
-    n = preds.count()
-    counts = {(r["actual"], r["predicted"]): r["count"] for r in preds.groupBy("actual", "predicted").count().collect()}
-    accuracy = sum(v for (a, p), v in counts.items() if a == p) / n if n else None
-    f1w = 0.0
-    for c in STATUS_LABELS:
-        tp = counts.get((c, c), 0)
-        support = sum(v for (a, _), v in counts.items() if a == c)
-        predicted = sum(v for (_, p), v in counts.items() if p == c)
-        prec = tp / predicted if predicted else 0.0
-        rec = tp / support if support else 0.0
-        f1 = 2 * prec * rec / (prec + rec) if prec + rec else 0.0
-        f1w += f1 * support / n
-    aucs = []
-    for c, col in zip(STATUS_LABELS, ["p_new", "p_refurbished", "p_used"]):
-        per_score = preds.groupBy(F.col(col).alias("s")).agg(
-            F.count_if(F.col("actual") == c).cast("double").alias("pos"), F.count_if(F.col("actual") != c).cast("double").alias("neg")
-        )
-        cum = with_running_sum(per_score, "s", ["neg"])
-        r = cum.agg(F.sum(F.col("pos") * (F.col("neg_before") + 0.5 * F.col("neg"))).alias("num"),
-                    F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()
-        if r["P"] and r["N"]:
-            aucs.append(r["num"] / (r["P"] * r["N"]))
-    auc = sum(aucs) / len(aucs) if aucs else None
-    preds.unpersist()
-    return spark.createDataFrame([(n, accuracy, f1w, auc)], "n bigint, accuracy double, f1_weighted double, auc double")
+    predictions = _status_predictions(spark, sf_dir).withColumn("_all", F.lit(1)).checkpoint()
+    return E.classification_metrics(predictions, ["_all"], "actual", "predicted", STATUS_PROBABILITIES).drop("_all")
+
+
+def train_classifiers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fit a forest, boosted trees and a logistic model for listing condition on the same training
+    rows, save each, and write and return their train and test scores. A model that fails is left
+    out."""
+    out_dir = f"{artifacts_dir(spark, sf_dir)}/classifiers"
+    prep = prepare(read_clean_listings(spark, sf_dir), CLASSIFY_SPEC, with_vector=True)
+    known = prep.data.where(F.col("status").isin(STATUS_LABELS))
+    train = known.where("split = 'train'")
+
+    def fitted(kind: str) -> DataFrame | None:
+        try:
+            model = fit_classifier(train, kind, "status", STATUS_LABELS, prep.features, CLASSIFY_SPEC.numeric)
+            PipelineModel([*prep.stages.stages, *model.stages]).write().overwrite().save(f"{out_dir}/{kind}")
+            scored = model.transform(known).select(F.lit(kind).alias("model"), "split", "status", "predicted", *STATUS_PROBABILITIES.values())
+            return scored.checkpoint()
+        except Exception:
+            log.exception("classifier %s failed and is left out", kind)
+            return None
+
+    with ThreadPoolExecutor(max_workers=len(CLASSIFIERS)) as pool:
+        parts = [part for part in pool.map(fitted, CLASSIFIERS) if part is not None]
+    if not parts:
+        raise RuntimeError("every classifier failed; the log has the reasons")
+    metrics = E.classification_metrics(reduce(DataFrame.unionByName, parts), ["model", "split"], "status", "predicted", STATUS_PROBABILITIES)
+    names = {"accuracy": "accuracy", "f1": "f1_weighted", "auc": "auc"}
+    board = metrics.groupBy("model").agg(*[F.max(F.when(F.col("split") == s, F.col(c))).alias(f"{s}_{name}")
+                                           for s in ("train", "test") for name, c in names.items()])
+    # One row per model, so this window is tiny.
+    place = F.row_number().over(Window.orderBy(F.col("test_accuracy").desc_nulls_last(), "model"))
+    board.withColumn("best", place == 1).write.mode("overwrite").parquet(f"{out_dir}/scores")
+    return spark.read.parquet(f"{out_dir}/scores")
