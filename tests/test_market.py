@@ -121,3 +121,40 @@ def test_every_offer_is_priced_and_ranked(spark, small):
     for _, group in got.groupby("typename", dropna=False):
         ordered = group.sort_values(["gap", "listing_id"], ascending=[False, True])
         assert list(ordered["rank"]) == list(range(1, len(group) + 1))
+
+
+def test_explained_prices_equal_least_squares(spark, small):
+    """Against a dense solution over one indicator per level, for prices and for average amounts."""
+    names, levels = market.DRIFT_NUMBERS, market.DRIFT_CATEGORIES
+    old, new = (lenient_specs(market._brand(t)).toPandas() for t in (read_clean_listings(spark, small), read_clean_new_listings(spark, small)))
+    old = old[old["price"].notna()]
+    means = old[names].mean()
+    known = [(c, v) for c in levels for v in {x if isinstance(x, str) else None for x in old[c]}]
+
+    def dense(rows):
+        flags = [[(x if isinstance(x, str) else None) == v for x in rows[c]] for c, v in known]
+        return np.c_[np.ones(len(rows)), rows[names].fillna(means), np.array(flags, float).T]
+
+    theta = np.linalg.lstsq(dense(old), old["price"], rcond=None)[0]
+    got = market.price_explanations(spark, small).toPandas().set_index("listing_id").loc[new["listing_id"]]
+    assert len(got) == len(new) and np.isfinite(got.to_numpy()).all()
+    seen = np.all([new[c].isin(old[c]) | new[c].isna() for c in levels], axis=0)
+    assert np.allclose(got["predicted_price"][seen], (dense(new) @ theta)[seen], atol=0.01)
+    amounts = got[[f"{c}_amount" for c in market.EXPLAINED]].sum(axis=1)
+    assert np.allclose(got["predicted_price"], got["base_price"] + amounts)
+
+
+def test_a_model_is_promoted_only_when_it_does_better(spark, small):
+    decisions = sorted(market.promote_model(spark, small).collect())
+    backtest = {r["month"]: r for r in market.monthly_backtest(spark, small).collect()}
+    assert {r["month"] for r in decisions} == backtest.keys()
+    live = None
+    for r in decisions:
+        month = backtest[r["month"]]
+        assert r["n_test"] == month["n_test"]
+        assert r["challenger_rmse"] == (month["rmse"] and pytest.approx(month["rmse"], rel=1e-6))
+        assert (r["live_rmse"] is None) == (live is None)
+        better = r["challenger_rmse"] is not None and (live is None or r["challenger_rmse"] < 0.999 * r["live_rmse"])
+        assert r["promoted"] == better
+        live = r["month"] if better else live
+        assert r["live_month"] == live
