@@ -15,7 +15,7 @@ import pytest
 from tablelab.operators.changes import merge_changes
 from tablelab.operators.profile import kde_density
 from tablelab.queries.changefeed import hourly_listing_stats_stream
-from tablelab.streaming.jobs import current_listings, stream_change_summaries
+from tablelab.streaming.jobs import current_listings, stream_change_summaries, stream_hourly_stats
 
 UPDATE_SCHEMA = "update_id long, listing_id long, op string, price double, status string, updated_at timestamp_ntz, ingested_at timestamp_ntz"
 
@@ -55,6 +55,18 @@ def test_stream_restart_gives_the_same_table(spark):
     assert streamed == batch
 
 
+def test_small_files_share_a_batch(spark):
+    """Every batch rewrites the result, so the number of batches must not follow that of files."""
+    source, work = tempfile.mkdtemp(prefix="listings-"), tempfile.mkdtemp(prefix="work-")
+    hour = dt.datetime(2024, 1, 1, 5)
+    rows = [(i % 30, hour + dt.timedelta(hours=i % 30 % 3), float("nan") if i % 30 == 4 else float(i % 30)) for i in range(40)]
+    spark.createDataFrame(rows, "listing_id long, listed_at timestamp_ntz, price double").repartition(10).write.mode("overwrite").parquet(source)
+    stream_hourly_stats(spark, source, f"{work}/hourly", f"{work}/progress")
+    assert [name for name in os.listdir(f"{work}/progress/commits") if name.isdigit()] == ["0"]
+    found = {r["window_start"]: (r["listings"], r["mean_price"]) for r in spark.read.parquet(f"{work}/hourly").collect()}
+    assert found == {hour: (10, 13.5), hour + dt.timedelta(hours=1): (10, 141 / 9), hour + dt.timedelta(hours=2): (10, 15.5)}
+
+
 def test_replaced_table_is_read_whole(spark, data_root):
     folder = tempfile.mkdtemp(prefix="tables-")
     for size in ("sf0.001", "sf0.01"):
