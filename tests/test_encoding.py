@@ -17,3 +17,19 @@ def test_roles_and_codes(spark):
     for r in coded.collect():
         i = r["row_id"]
         assert (r["fixed"], r["flag"], r["few_b"], r["few_c"], r["many"]) == ("same", i % 2, int(i % 3 == 1), int(i % 3 == 2), i % 12)
+
+
+def test_each_coded_column_reads_the_table_a_few_times(spark):
+    """Not twice as often as the column before it."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    names = [f"c{i}" for i in range(5)]
+    table = spark.createDataFrame([(i, *[f"v{i % (11 + j):02d}" for j in range(5)]) for i in range(60)], ["row_id", *names]).coalesce(1)
+    coded = encode_auto(table.mapInPandas(counted, table.schema), names).collect()
+    assert all(r[f"c{j}"] == r["row_id"] % (11 + j) for r in coded for j in range(5)) and len(coded) == 60
+    assert read.value <= 60 * 4 * len(names)
