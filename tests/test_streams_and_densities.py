@@ -35,6 +35,13 @@ def _changes(n: int, seed: int):
     return rows
 
 
+def test_a_feed_of_many_small_files_is_one_batch(spark, tmp_path):
+    feed, sink, progress = (str(tmp_path / name) for name in ("feed", "sink", "progress"))
+    spark.createDataFrame(_changes(80, 6), UPDATE_SCHEMA).repartition(12).write.parquet(feed)
+    stream_change_summaries(spark, feed, sink, progress)
+    assert [name for name in os.listdir(f"{progress}/commits") if name.isdigit()] == ["0"]
+
+
 def test_stream_restart_gives_the_same_table(spark):
     start = spark.createDataFrame([(i, float(10 * i), "New") for i in range(1, 8)], "listing_id long, price double, status string")
     rows = _changes(80, 5)
