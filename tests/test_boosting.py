@@ -7,9 +7,11 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
 from tablelab.models import boosting
-from tablelab.models.boosting import Boosting
+from tablelab.models.boosting import Boosting, pack
+from tablelab.models.growing import Bins
 
 
 @pytest.fixture(scope="module")
@@ -48,3 +50,10 @@ def test_a_round_takes_one_job_for_each_level_and_one_for_its_scores(spark, rows
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("boosting")
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert len(jobs) <= 6 * (2 + 1) + 5
+
+
+def test_few_rows_are_not_spread_over_every_core(spark):
+    rows = spark.range(200).select(F.array(F.col("id").cast("double")).alias("x"), F.col("id").cast("double").alias("label"))
+    packed = pack(rows.repartition(8), Bins([[50.5, 100.5]]), 1)
+    assert packed.getNumPartitions() == 1
+    assert sum(len(label) // 8 for _, _, _, label, _ in packed.collect()) == 200
