@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablelab.models.iterative import fit_mlp, fit_svr, gradient_sum, pack_rows
+from tablelab.models.iterative import cosine_of_turns, fit_mlp, fit_svr, gradient_sum, pack_rows
 
 
 def test_gradient_is_the_sum_over_all_rows(spark):
@@ -34,3 +34,8 @@ def test_rows_are_read_once_not_in_every_step(spark, fit):
     model = fit(line.mapInPandas(counted, line.schema), ["x"], iterations=40)
     assert read.value <= 5 * 400
     assert all(np.isfinite(r["prediction"]) for r in model.transform(line).collect())
+
+
+def test_fast_cosine_equals_numpys():
+    turns = np.r_[np.linspace(-40, 40, 100_001), np.arange(-8, 9) / 4]
+    assert np.abs(cosine_of_turns(turns.copy()) - np.cos(2 * np.pi * turns)).max() < 1e-12
