@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from tablelab.operators.encoding import encode_auto
+import pytest
+
+from tablelab.operators import encoding
+from tablelab.operators.encoding import encode_auto, levels_by_column, sorted_levels
 from tablelab.operators.profile import column_roles
 
 
@@ -33,3 +36,20 @@ def test_each_coded_column_reads_the_table_a_few_times(spark):
     coded = encode_auto(table.mapInPandas(counted, table.schema), names).collect()
     assert all(r[f"c{j}"] == r["row_id"] % (11 + j) for r in coded for j in range(5)) and len(coded) == 60
     assert read.value <= 60 * 4 * len(names)
+
+
+def test_levels_of_several_columns_take_one_pass(spark, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    table = spark.createDataFrame([("b", 2, None), ("a", 1, None), ("b", None, None)], "x string, y int, z string")
+    levels = levels_by_column(table.mapInPandas(counted, table.schema), ["x", "y", "z"])
+    assert read.value == 3
+    assert levels == {c: sorted_levels(table, c) for c in table.columns} == {"x": ["a", "b"], "y": ["1", "2"], "z": []}
+    monkeypatch.setattr(encoding, "MAX_LEVELS", 1)
+    with pytest.raises(ValueError, match="more than 1 levels"):
+        levels_by_column(table, ["x", "z"])
