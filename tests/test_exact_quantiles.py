@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelab.operators.profile import distribution_stats
+from tablelab.plans.apply import apply_preprocessing_plan
 
 VALUES = np.r_[np.arange(1.0, 60.0), 900.0]
 
@@ -24,3 +25,15 @@ def rows(spark, monkeypatch):
 def test_medians_of_a_profile(rows):
     found = {r["scale"]: r["median"] for r in distribution_stats(rows.where("inches IS NOT NULL"), "inches").collect()}
     assert found == pytest.approx({"raw": 30.5, "log": (np.log(30) + np.log(31)) / 2})
+
+
+def test_median_filling_winsorizing_and_robust_scaling_of_a_plan(rows):
+    plan = {"missing_values": {"strategy": "impute", "numeric_strategy": "median"}, "outlier_handling": {"method": "winsorize", "threshold": 3},
+            "numerical_scaling": {"method": "robust"}}
+    train, _, features = apply_preprocessing_plan(rows, rows, plan)
+    filled = np.r_[VALUES, 30.5]
+    q1, q3 = np.percentile(filled, [25, 75])
+    clamped = np.clip(filled, q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))
+    low, middle, high = np.percentile(clamped, [25, 50, 75])
+    assert features == ["inches"]
+    assert [r["inches"] for r in train.orderBy("listing_id").collect()] == pytest.approx(((clamped - middle) / (high - low)).tolist())
